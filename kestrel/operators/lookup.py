@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from kestrel.session import ship_package
+
 
 def enrich_per_partition(df: DataFrame, key: str, out_col: str, out_type: str,
                          connect: Callable[[], object]) -> DataFrame:
+    ship_package(df.sparkSession)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
                        + [f"`{out_col}` {out_type}"])
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from kestrel.session import ship_package
+
 
 class JsonLinesWriter:
     """Writes one JSON-lines file per partition below a local or mounted folder."""
@@ -44,6 +46,7 @@ def write_each_partition(df: DataFrame, folder: str) -> DataFrame:
     """A lazy frame that, when run, writes every partition through its own writer and yields
     (partition, rows) per partition."""
 
+    ship_package(df.sparkSession)
     integral = {f.name: "Int64" for f in df.schema.fields
                 if f.dataType.typeName() in ("byte", "short", "integer", "long")}
 

@@ -50,6 +50,9 @@ class TokensOf:
 
 
 def register_all(spark: SparkSession) -> None:
+    from kestrel.session import ship_package
+
+    ship_package(spark)
     spark.udf.register(TIMES_TEN, times_ten)
     spark.udf.register(MEAN_OF_PARTIALS, mean_of_partials)
     spark.udtf.register(TOKENS_OF, TokensOf)

@@ -169,6 +169,9 @@ def combine_sum_count(spark: SparkSession, folder: str) -> DataFrame:
     Each task folds its rows into one (sum, count) partial per key in pandas; only those partials
     are shuffled and merged.  The same answer comes out on any number of partitions.
     """
+    from kestrel.session import ship_package
+
+    ship_package(spark)
     df = pairs(spark, folder)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,3 +195,19 @@ SELECT k, CAST(sum(v) AS BIGINT) AS sum, count(v) AS n,
   CASE WHEN count(v) > 0 THEN CAST(trunc(sum(v)::HUGEINT / count(v)) AS BIGINT) END AS mean_trunc
 FROM keyed_values GROUP BY k
 """
+
+
+def deliver_to_writer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Hands every pair to an external writer from the executors (one writer per partition) and
+    returns what the writer received, read back from its files.
+
+    Only one (partition, rows) receipt per partition returns to the driver.  ``output`` must be a
+    folder the executors can write with plain file I/O (local, or a shared mount on a cluster).
+    """
+    from kestrel.operators.sinks import write_each_partition
+    from kestrel.session import local_dir_of, work_path
+
+    target = output or local_dir_of(work_path(spark, "pairs-writer"))
+    df = pairs(spark, folder)
+    write_each_partition(df, target).write.format("noop").mode("overwrite").save()
+    return spark.read.schema(df.schema).json(f"{target}/part-*.jsonl")

@@ -73,3 +73,35 @@ def local_dir_of(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``kestrel`` importable by the Python workers of a local-mode session.
+
+    Jobs that run Python on executors (pandas functions, custom sources, writers) call this first.
+    The package is zipped into the shared work folder and added with ``addPyFile`` once per
+    application.  On a cluster, ship the package with ``spark-submit --py-files`` instead.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    target = local_dir_of(work_path(spark, "kestrel-package"))
+    if target is None:
+        return
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "kestrel.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, names in os.walk(here):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
