@@ -5,7 +5,7 @@ offset is a row number, so new files must sort after the ones already read.
 Each micro-batch is split into one input partition per file slice, read in parallel by the
 executors through Arrow.  Offsets are checkpointed by Spark, so a restarted query neither loses
 nor repeats rows.  ``maxRecordsPerTrigger`` caps the rows of a micro-batch; the reader keeps the
-last committed offset in ``progressPath`` so the cap also holds for the first batch after a restart.
+end of the last planned batch in ``progressPath`` so the cap also holds after a restart.
 
 Register once per session with ``register(spark)`` and read with
 ``spark.readStream.format("row_feed").schema(...).option("path", folder).load()``.
@@ -60,37 +60,48 @@ def _parquet_files(folder: str) -> list[tuple[str, int]]:
 
 
 class RowFeedReader(DataSourceStreamReader):
-    def __init__(self, schema: StructType, options: dict):
+    """Offsets are row numbers.  With a cap, ``latestOffset`` answers the planned end plus the cap;
+    it may be called several times per trigger, so it only moves forward when a batch is planned
+    (``partitions``), and that planned end is saved so a restarted reader continues from it."""
+
+    def __init__(self, schema: StructType, options):
+        # Spark's options are case-insensitive; look names up through its own mapping.
         self.schema = schema
         self.folder = options["path"]
         self.cap = int(options["maxRecordsPerTrigger"]) if options.get("maxRecordsPerTrigger") else None
         self.progress = options.get("progressPath")
-        self.planned = None
+        self.planned = self._load_planned()
+
+    def _load_planned(self) -> int:
+        if not self.progress:
+            return 0
+        fs, path = _fs_and_path(self.progress)
+        try:
+            with fs.open_input_stream(path) as f:
+                return int(json.loads(f.read().decode())["row"])
+        except (FileNotFoundError, OSError):
+            return 0
+
+    def _save_planned(self) -> None:
+        if self.progress:
+            fs, path = _fs_and_path(self.progress)
+            with fs.open_output_stream(path) as f:
+                f.write(json.dumps({"row": self.planned}).encode())
 
     def initialOffset(self) -> dict:
         return {"row": 0}
 
-    def _committed(self) -> int:
-        if self.planned is not None:
-            return self.planned
-        if self.progress:
-            fs, path = _fs_and_path(self.progress)
-            try:
-                with fs.open_input_stream(path) as f:
-                    return int(json.loads(f.read().decode())["row"])
-            except (FileNotFoundError, OSError):
-                return 0
-        return 0
-
     def latestOffset(self) -> dict:
         total = sum(n for _, n in _parquet_files(self.folder))
         if self.cap is None:
             return {"row": total}
-        self.planned = min(self._committed() + self.cap, total)
-        return {"row": self.planned}
+        return {"row": min(self.planned + self.cap, total)}
 
     def partitions(self, start: dict, end: dict):
         lo, hi = int(start["row"]), int(end["row"])
+        if hi > self.planned:
+            self.planned = hi
+            self._save_planned()
         parts, first = [], 0
         for path, n in _parquet_files(self.folder):
             a, b = max(lo, first), min(hi, first + n)
@@ -119,10 +130,7 @@ class RowFeedReader(DataSourceStreamReader):
                     break
 
     def commit(self, end: dict) -> None:
-        if self.progress:
-            fs, path = _fs_and_path(self.progress)
-            with fs.open_output_stream(path) as f:
-                f.write(json.dumps({"row": int(end["row"])}).encode())
+        """Rows before ``end`` are done; nothing to release for immutable files."""
 
 
 class RowFeedSource(DataSource):
@@ -134,7 +142,7 @@ class RowFeedSource(DataSource):
         raise ValueError("row_feed needs an explicit schema")
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return RowFeedReader(schema, dict(self.options))
+        return RowFeedReader(schema, self.options)
 
 
 def register(spark: SparkSession) -> None:
