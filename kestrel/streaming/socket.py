@@ -163,3 +163,14 @@ def running_totals(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return (keyed.withWatermark("arrival_ts", lateness).groupBy("key")
             .applyInPandasWithState(_release, TOTAL_OUT, TOTAL_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+def socket_feed(spark, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text socket as (arrival_ts, line); arrival time is stamped on receipt.
+
+    The socket source keeps no replayable offsets, so it suits demos and tests; production feeds
+    should land in a replayable source (files, a message queue) first.
+    """
+    raw = (spark.readStream.format("socket").option("host", host).option("port", str(port))
+           .option("includeTimestamp", "true").load())
+    return raw.select(F.col("timestamp").alias("arrival_ts"), F.col("value").alias("line"))

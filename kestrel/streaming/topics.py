@@ -80,3 +80,13 @@ def committed_ranges(stored: DataFrame) -> DataFrame:
     return stored.groupBy("topic", "partition").agg(
         F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"),
         F.sum("records").alias("records"))
+
+
+def publish_to_kafka(records: DataFrame, bootstrap: str, topic: str, checkpoint: str):
+    """Starts publishing string key/value rows to ``topic``.
+
+    Progress is kept in ``checkpoint``; a restarted query resumes after the last committed batch.
+    """
+    return (to_kafka(records).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
