@@ -63,3 +63,33 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
     lt = left.schema[left_value].dataType.simpleString()
     rt = right.schema[right_value].dataType.simpleString()
     return both.select(key, side("_lr", "_ln", lt).alias(left_out), side("_rr", "_rn", rt).alias(right_out))
+
+
+def outer_join_in_parts(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """A left, right or full outer equi-join built from an inner join plus the unmatched rows.
+
+    Adaptive execution can split a skewed partition of an inner join on either side, but not the
+    non-preserved side of an outer join nor either side of a full join.  Here the matched rows
+    come from an inner join, and each side's unmatched rows from an anti join against the other
+    side's distinct keys (a partially aggregated distinct, so a hot key costs one row per task).
+    Rows with a NULL key never match, as in SQL.  Output: the key, then the other columns of
+    ``left`` and of ``right``.
+    """
+    if how not in ("left", "right", "full"):
+        raise ValueError(f"unsupported outer join {how}")
+    l_cols = [c for c in left.columns if c != key]
+    r_cols = [c for c in right.columns if c != key]
+    cols = [key] + l_cols + r_cols
+    parts = [left.join(right, key, "inner").select(*cols)]
+    if how in ("left", "full"):
+        only = left.join(right.select(key).distinct(), key, "left_anti")
+        parts.append(only.select(key, *l_cols, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
+                                                 for c in r_cols]))
+    if how in ("right", "full"):
+        only = right.join(left.select(key).distinct(), key, "left_anti")
+        parts.append(only.select(key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in l_cols],
+                                 *r_cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -197,3 +197,14 @@ def test_merged_sketches_estimate_the_union(spark):
     exact = {r.site: r.uv for r in weblog.site_traffic(spark, folder).collect()}
     for site, uv in exact.items():
         assert abs(est[site] - uv) <= max(2, 0.05 * uv)
+
+
+def test_outer_joins_in_parts_equal_native_outer_joins(spark):
+    from kestrel.operators.joins import outer_join_in_parts
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n"), (4, "d"), (4, "d")], "id int, x string")
+    right = spark.createDataFrame([(1, 10), (1, 11), (3, 30), (None, 0)] + [(4, 40)] * 50, "id int, y int")
+    for how in ("left", "right", "full"):
+        native = left.join(right, left.id == right.id, how).select(
+            F.coalesce(left.id, right.id).alias("id") if how == "full" else (left.id if how == "left" else right.id).alias("id"),
+            "x", "y")
+        assert bag(outer_join_in_parts(left, right, "id", how).collect()) == bag(native.collect())

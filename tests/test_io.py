@@ -49,7 +49,8 @@ def test_jdbc_round_trip_through_embedded_derby(spark):
     out = users.jdbc_etl(spark, url, "users_t", "score_t", "joined_t", props, num_partitions=3)
     assert bag(out.collect()) == bag([(1, "a", 30, 50), (1, "a", 30, 50), (2, None, None, None)])
     with pytest.raises(Exception):
-        jdbc.create_table(out, url, "joined_t", props)
+        jdbc.publish_table(out, url, "joined_t", props)
+    assert spark.read.jdbc(url, "joined_t", properties=props).count() == 3
 
 
 class DictStore:
