@@ -3,11 +3,12 @@
 ``sequence_number`` gives every row its 1-based position in a total order (optionally restarting
 per group).  A window with ``row_number()`` over an unpartitioned or skewed partition would send a
 whole table, or a whole hot group, to one task.  Instead the rows are range-partitioned by the
-order (Spark samples the keys, so a hot group is split over many tasks), the sorted result is
-checkpointed to the shared folder so partition ids and row order are fixed, and each row's
-position is its offset within its partition plus the number of rows of its group in earlier
-partitions.  The per-partition counts are tiny (partitions + groups rows); the adaptive planner
-broadcasts them once their measured size is known.
+order into a fixed number of partitions (Spark samples the keys, so a hot group is split over
+many tasks; equal keys share a partition), sorted within each partition, and checkpointed once to
+the shared folder named by ``spark.checkpoint.dir``.  A row's position is its offset within its
+partition plus the number of rows of its group in earlier partitions.  The per-partition counts
+are tiny (partitions + groups rows).  Every branch reads the same checkpoint, so partition ids
+agree, downstream joins never repeat the sort, and a lost executor costs a re-read, not a re-sort.
 
 ``top_n_per_group`` filters on ``row_number()`` so Spark plans a ``WindowGroupLimit``: each map
 task keeps at most N rows per group before the shuffle, whatever the group's size.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_root
 
 
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -32,14 +34,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 
 def sequence_number(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
-                    name: str = "pos") -> DataFrame:
+                    name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` within its ``partition_by`` group.
 
     Rows equal in every ordering column get distinct, consecutive positions in an arbitrary order.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    ordered = df.orderBy(*sort_cols).checkpoint(eager=True)
+    ordered = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+               .checkpoint(eager=True))
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     stats = (tagged.groupBy("_pid", *partition_by)
