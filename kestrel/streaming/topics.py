@@ -90,3 +90,13 @@ def publish_to_kafka(records: DataFrame, bootstrap: str, topic: str, checkpoint:
     return (to_kafka(records).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap).option("topic", topic)
             .option("checkpointLocation", checkpoint).start())
+
+
+def concat_values_by_key(batch: DataFrame) -> DataFrame:
+    """Within one micro-batch, each (topic, key)'s values joined in (partition, offset) order.
+
+    A batch is bounded by its trigger, so a key's values in one batch fit one task.
+    """
+    items = F.sort_array(F.collect_list(F.struct("partition", "offset", "value")))
+    return (batch.groupBy("topic", "key").agg(items.alias("_i"))
+            .select("topic", "key", F.array_join(F.transform("_i", lambda x: x["value"]), "").alias("values")))

@@ -37,12 +37,15 @@ def land(spark, folder, rows, schema, i):
 
 
 def replay(spark, tmp_path, rows, schema, build, mode, keys=None, transform=None, end_row=None, fmt="parquet",
-           options=None, processing_time=None):
+           options=None, processing_time=None, parts=None):
+    """Lands the rows in two parts (or the given ``parts``) and runs the job once per part,
+    restarting from the same checkpoint each time."""
     landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
-    half = len(rows) // 2
-    for i, part in enumerate((rows[:half], rows[half:])):
+    half = len(rows) // 2 if rows else 0
+    parts = parts or (rows[:half], rows[half:])
+    for i, part in enumerate(parts):
         land(spark, landing, part, schema, i)
-        if i == 1 and end_row:
+        if i == len(parts) - 1 and end_row:
             land(spark, landing, [end_row], schema, 9)
         reader = spark.readStream.schema(schema)
         if fmt == "parquet":
@@ -173,3 +176,43 @@ def test_weblog_hourly_stream_equals_batch(spark, tmp_path):
                  keys=["window_start", "site"])
     batch = weblog.hourly_site_views(spark.createDataFrame(lines, "line string"))
     assert bag(got.collect()) == bag(batch.collect())
+
+
+def test_values_concatenate_per_batch_in_partition_and_offset_order(spark, tmp_path):
+    rows = topic_rows()
+    got = replay(spark, tmp_path, rows, TOPIC, topics.deduplicated, "append",
+                 transform=lambda b, i: topics.concat_values_by_key(b))
+    got = {(r.topic, r.key): r["values"] for r in got.collect()}
+    half = len(rows) // 2
+    seen, want = set(), {}
+    for part in (rows[:half], rows[half:]):
+        fresh = []
+        for k, v, t, p, o, ts in part:
+            if (t, p, o) not in seen:
+                seen.add((t, p, o))
+                fresh.append((t, k, p, o, v))
+        groups = {}
+        for t, k, p, o, v in sorted(fresh, key=lambda r: (r[2], r[3])):
+            groups.setdefault((t, k), []).append(v)
+        for key, values in groups.items():
+            want.setdefault(key, []).append("".join(values))
+    batches = collections.defaultdict(list)
+    for (t, k), value in got.items():
+        batches[(t, k)].append(value)
+    assert set(got) <= set(want)
+    for key, values in want.items():
+        assert got.get(key) in values
+
+
+def test_late_lines_are_dropped_only_beyond_the_allowance(spark, tmp_path):
+    base = 1790812800000
+    first = [(f"10.0.0.1\tR\t2026-10-01\t{base + i * 600_000}\t1\ts.test\tView",) for i in range(30)]
+    late = [(f"10.0.0.2\tR\t2026-10-01\t{base + 30 * 600_000 - 3 * 3_600_000}\t2\ts.test\tView",)]
+    strict = replay(spark, tmp_path / "strict", None, "line string",
+                    lambda s: weblog.hourly_site_views(s, lateness="1 hour"), "update", keys=["window_start", "site"],
+                    parts=[first, late])
+    loose = replay(spark, tmp_path / "loose", None, "line string",
+                   lambda s: weblog.hourly_site_views(s, lateness="12 hours"), "update", keys=["window_start", "site"],
+                   parts=[first, late])
+    assert strict.agg(F.sum("pv")).first()[0] == 30
+    assert loose.agg(F.sum("pv")).first()[0] == 31
