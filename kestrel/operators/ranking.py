@@ -24,15 +24,6 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpoint_root
 
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def sequence_number(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                     name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` within its ``partition_by`` group.

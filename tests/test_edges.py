@@ -1,9 +1,6 @@
 """Edge cases on small tables built by the tests (all rows are made up for the tests)."""
 
 import datetime as dt
-import json
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

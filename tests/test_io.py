@@ -1,16 +1,12 @@
 """Sinks, catalog objects, JDBC and user functions, on small made-up rows."""
 
-import os
-
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.operators import udfs
 from kestrel.operators.lookup import enrich_per_partition
 from kestrel.operators.partitions import coalesce, cut_lineage, repartition, trace_partition
-from kestrel.plans import people, scores, users
-from kestrel.session import work_path
-from kestrel.sources import catalog, files, jdbc
+from kestrel.plans import people, users
+from kestrel.sources import files, jdbc
 from tests.conftest import bag, data_dir
 
 

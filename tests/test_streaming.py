@@ -2,10 +2,7 @@
 
 import collections
 import datetime as dt
-import json
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from kestrel.streaming import socket, source, topics, weblog
