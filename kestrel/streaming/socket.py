@@ -174,3 +174,12 @@ def socket_feed(spark, host: str, port: int) -> DataFrame:
     raw = (spark.readStream.format("socket").option("host", host).option("port", str(port))
            .option("includeTimestamp", "true").load())
     return raw.select(F.col("timestamp").alias("arrival_ts"), F.col("value").alias("line"))
+
+
+def second_word_counts(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Occurrences of every token (not only the first) within each one-second batch."""
+    words = feed.select("arrival_ts", F.explode(tokens(F.col("line"))).alias("word"))
+    return (words.withWatermark("arrival_ts", lateness)
+            .groupBy(F.window("arrival_ts", "1 second").alias("w"), "word")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("w.start").alias("batch_start"), "word", "n"))

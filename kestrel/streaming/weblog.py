@@ -36,3 +36,21 @@ e AS (SELECT make_timestamp(try_cast(p[4] AS BIGINT) * 1000) AS ts, p[6] AS site
       WHERE len(p) >= 6 AND regexp_full_match(p[4], '[0-9]+') AND try_cast(p[4] AS BIGINT) IS NOT NULL)
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, site, count(*) AS pv FROM e GROUP BY 1, 2
 """
+
+
+def hourly_site_visitors(lines: DataFrame, lateness: str = "12 hours", rsd: float = 0.01) -> DataFrame:
+    """Page views and estimated distinct visitor addresses per (hour, site) over the stream.
+
+    The visitor estimate is a HyperLogLog++ sketch kept in the aggregation state, so the state per
+    window is fixed-size however many visitors a site has; update mode emits every change.
+    """
+    parts = wl.fields(F.col("line"))
+    hits = (lines.select(parts.alias("_f")).where(F.size("_f") >= wl.SITE + 1)
+            .select(wl.event_millis(F.col("_f")).alias("_ms"), wl.field(F.col("_f"), wl.SITE).alias("site"),
+                    wl.field(F.col("_f"), wl.IP).alias("ip"))
+            .where(F.col("_ms").isNotNull())
+            .select(F.timestamp_millis("_ms").alias("event_ts"), "site", "ip"))
+    return (hits.withWatermark("event_ts", lateness)
+            .groupBy(F.window("event_ts", "1 hour").alias("w"), "site")
+            .agg(F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("ip", rsd).alias("uv_est"))
+            .select(F.col("w.start").alias("window_start"), "site", "pv", F.col("uv_est").cast("double")))
