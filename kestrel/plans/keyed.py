@@ -211,3 +211,13 @@ def deliver_to_writer(spark: SparkSession, folder: str, output: str | None = Non
     df = pairs(spark, folder)
     write_each_partition(df, target).write.format("noop").mode("overwrite").save()
     return spark.read.schema(df.schema).json(f"{target}/part-*.jsonl")
+
+
+def partition_trace(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Every pair with the partition it was read in and the partition it lands in after a hash
+    repartition on the key, to check placement and skew (all rows of a key share one partition)."""
+    from kestrel.operators.partitions import repartition, trace_partition
+
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before = trace_partition(pairs(spark, folder), "part_before")
+    return trace_partition(repartition(before, n, "k"), "part_after").select("k", "v", "part_before", "part_after")

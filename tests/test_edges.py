@@ -205,3 +205,15 @@ def test_outer_joins_in_parts_equal_native_outer_joins(spark):
             F.coalesce(left.id, right.id).alias("id") if how == "full" else (left.id if how == "left" else right.id).alias("id"),
             "x", "y")
         assert bag(outer_join_in_parts(left, right, "id", how).collect()) == bag(native.collect())
+
+
+def test_partition_trace_keeps_rows_and_places_each_key_once(spark):
+    folder = data_dir("odd")
+    traced = keyed.partition_trace(spark, folder, partitions=5)
+    rows = traced.collect()
+    original = spark.read.parquet(f"{folder}/keyed_values.parquet").collect()
+    assert bag([(r.k, r.v) for r in rows]) == bag(original)
+    homes = {}
+    for r in rows:
+        assert 0 <= r.part_after < 5
+        assert homes.setdefault(r.k, r.part_after) == r.part_after
