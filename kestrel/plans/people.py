@@ -99,3 +99,15 @@ def catalog_list(spark: SparkSession, folder: str, database: str | None = None)
         .createOrReplaceTempView(VIEW)
     objects = catalog.list_objects(spark, db, views=(VIEW,))
     return spark.createDataFrame(objects, "kind string, database string, name string")
+
+
+def people_text_table(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The parsed people in a managed text table people_text(name STRING, age INT): one line per
+    person, fields separated by Ctrl-A, NULL as \\N.  Returns the table read back by its qualified
+    name."""
+    db = database or f"people_{work_path(spark, 'db').rsplit('-', 1)[-1]}"
+    catalog.create_database(spark, db, work_path(spark, f"warehouse-{db}"))
+    catalog.create_text_table(spark, db, "people_text", "name STRING, age INT")
+    rows = typed_people(read_table(spark, folder, TABLE), [("name", "string"), ("age", "int")])
+    catalog.insert(rows, db, "people_text")
+    return catalog.read_qualified(spark, db, "people_text")

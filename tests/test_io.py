@@ -91,3 +91,14 @@ def test_partition_tools_keep_rows(spark):
     traced = trace_partition(df).groupBy("partition").count().collect()
     assert len(traced) == 4 and sum(r["count"] for r in traced) == 100
     assert cut_lineage(df).count() == 100
+
+
+def test_text_table_files_use_ctrl_a_and_backslash_n(spark, tmp_path):
+    from kestrel.sources import catalog
+    catalog.create_database(spark, "kestrel_text_t", str(tmp_path / "wh"))
+    catalog.create_text_table(spark, "kestrel_text_t", "t", "name STRING, age INT")
+    rows = spark.createDataFrame([("a b", 3), (None, None), ("c", -1)], "name string, age int")
+    catalog.insert(rows, "kestrel_text_t", "t")
+    assert bag(catalog.read_qualified(spark, "kestrel_text_t", "t").collect()) == bag(rows.collect())
+    lines = sorted(r.value for r in spark.read.text(catalog.table_location(spark, "kestrel_text_t", "t")).collect())
+    assert lines == sorted(["a b\u00013", "\\N\u0001\\N", "c\u0001-1"])
