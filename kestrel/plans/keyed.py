@@ -208,6 +208,9 @@ def deliver_to_writer(spark: SparkSession, folder: str, output: str | None = Non
     from kestrel.session import local_dir_of, work_path
 
     target = output or local_dir_of(work_path(spark, "pairs-writer"))
+    if target is None:
+        raise ValueError("the shared folder is not a file-system path the executors can write; "
+                         "pass output= a folder on a shared mount")
     df = pairs(spark, folder)
     write_each_partition(df, target).write.format("noop").mode("overwrite").save()
     return spark.read.schema(df.schema).json(f"{target}/part-*.jsonl")
