@@ -102,3 +102,16 @@ def test_text_table_files_use_ctrl_a_and_backslash_n(spark, tmp_path):
     assert bag(catalog.read_qualified(spark, "kestrel_text_t", "t").collect()) == bag(rows.collect())
     lines = sorted(r.value for r in spark.read.text(catalog.table_location(spark, "kestrel_text_t", "t")).collect())
     assert lines == sorted(["a b\u00013", "\\N\u0001\\N", "c\u0001-1"])
+
+
+def test_text_reader_and_persisted_reuse(spark, tmp_path):
+    from kestrel.operators.partitions import persist
+    from kestrel.sources.tables import read_text
+    path = tmp_path / "lines.txt"
+    path.write_text("hello world\nhello ann\n\ngood ann\n")
+    lines = read_text(spark, str(path), min_partitions=3)
+    assert [r.value for r in lines.collect()] == ["hello world", "hello ann", "", "good ann"]
+    cached = persist(lines.where("value <> ''"))
+    assert cached.count() == 3 and cached.where("value LIKE 'hello%'").count() == 2
+    assert cached.storageLevel.useDisk
+    cached.unpersist()
