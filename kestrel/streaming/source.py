@@ -42,21 +42,25 @@ def _fs_and_path(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _parquet_files(folder: str) -> list[tuple[str, int]]:
-    """(path, rows) of the Parquet files below ``folder`` in path order; rows from the footers."""
+def _parquet_files(folder: str, known: dict[str, int] | None = None) -> list[tuple[str, int]]:
+    """(path, rows) of the Parquet files below ``folder`` in path order; rows from the footers.
+
+    ``known`` caches row counts by path: files are immutable, so only new files' footers are read.
+    """
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
+    known = {} if known is None else known
     fs, base = _fs_and_path(folder)
     infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
     files = sorted(i.path for i in infos
                    if i.type == pafs.FileType.File and i.base_name.endswith(".parquet")
                    and not i.base_name.startswith(("_", ".")))
-    out = []
     for path in files:
-        with fs.open_input_file(path) as handle:
-            out.append((path, pq.ParquetFile(handle).metadata.num_rows))
-    return out
+        if path not in known:
+            with fs.open_input_file(path) as handle:
+                known[path] = pq.ParquetFile(handle).metadata.num_rows
+    return [(path, known[path]) for path in files]
 
 
 class RowFeedReader(DataSourceStreamReader):
@@ -71,6 +75,7 @@ class RowFeedReader(DataSourceStreamReader):
         self.cap = int(options["maxRecordsPerTrigger"]) if options.get("maxRecordsPerTrigger") else None
         self.progress = options.get("progressPath")
         self.planned = self._load_planned()
+        self.row_counts: dict[str, int] = {}
 
     def _load_planned(self) -> int:
         if not self.progress:
@@ -92,7 +97,7 @@ class RowFeedReader(DataSourceStreamReader):
         return {"row": 0}
 
     def latestOffset(self) -> dict:
-        total = sum(n for _, n in _parquet_files(self.folder))
+        total = sum(n for _, n in _parquet_files(self.folder, self.row_counts))
         if self.cap is None:
             return {"row": total}
         return {"row": min(self.planned + self.cap, total)}
@@ -103,7 +108,7 @@ class RowFeedReader(DataSourceStreamReader):
             self.planned = hi
             self._save_planned()
         parts, first = [], 0
-        for path, n in _parquet_files(self.folder):
+        for path, n in _parquet_files(self.folder, self.row_counts):
             a, b = max(lo, first), min(hi, first + n)
             if a < b:
                 parts.append(FileSlice(path, a - first, b - first))
