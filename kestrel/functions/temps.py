@@ -7,16 +7,10 @@ padding allowed) and an integer temperature (optional '-', digits, within 32 bit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VALID_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\t-?[0-9]+$"
-DATE_SHAPE = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}$"
-
-
-def lenient_date(text: Column) -> Column:
-    """A year-month-day date with one- or two-digit month and day, else NULL."""
-    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "y-M-d"))
+VALID_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\t-?[0-9]+\z"
 
 
 def parse_readings(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -39,7 +39,7 @@ def site_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 def strict_day(text: Column) -> Column:
     """A yyyy-MM-dd calendar date, else NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def line_class(line: Column) -> Column:
@@ -49,7 +49,7 @@ def line_class(line: Column) -> Column:
     return (F.when(line == "", "empty")
             .when(n < FIELD_COUNT, "short")
             .when(n > FIELD_COUNT, "long")
-            .when(~field(parts, TS_MS).rlike(r"^[0-9]{1,18}$"), "bad_ts")
+            .when(~field(parts, TS_MS).rlike(r"^[0-9]{1,18}\z"), "bad_ts")
             .when(unsigned_long(field(parts, USER_ID), 19).isNull(), "bad_user")
             .otherwise("ok"))
 

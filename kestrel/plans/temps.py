@@ -100,7 +100,7 @@ def typed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
     parts = F.split(F.col("line"), "\t")
     first = F.get(parts, 0)
-    day = F.when(first.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(first, "yyyy-M-d"))
+    day = F.when(first.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(first, "yyyy-M-d"))
     return read_table(spark, folder, TABLE).select(day.alias("day"), strict_int(F.get(parts, 1)).alias("temp"))
 
 
