@@ -123,3 +123,65 @@ def test_people_typing_matches_json_rules(spark, people):
     got = sorted(typed_people(frame(spark, lines), [("name", "string"), ("age", "bigint")]).collect(), key=repr)
     want = sorted((x for x in map(brute_person, lines) if x != "invalid"), key=repr)
     assert [tuple(r) for r in got] == want
+
+
+WORDY = st.text(alphabet=st.sampled_from(list("ab -9\t\r.") + ["\u00c9", "\u0301", "\U0001f600"]), max_size=25)
+
+
+@SETTINGS
+@given(lines=st.lists(WORDY, max_size=30))
+def test_word_tokens_and_socket_parsing(spark, lines):
+    from kestrel.functions.text import explode_tokens
+    from kestrel.streaming.socket import parse
+
+    got = sorted(r.word for r in explode_tokens(frame(spark, lines)).collect())
+    assert got == sorted(t for x in lines for t in x.split(" ") if t)
+    stamp = dt.datetime(2026, 10, 15, 10, 0, 0)
+    feed = spark.createDataFrame([(stamp, x) for x in lines], "arrival_ts timestamp, line string")
+    parsed = sorted(((r.key, r.n) for r in parse(feed).collect()), key=repr)
+
+    def number(t):
+        body = t[1:] if t.startswith("-") else t
+        ok = body != "" and all(c in "0123456789" for c in body) and -2 ** 31 <= int(t) < 2 ** 31
+        return int(t) if ok else None
+
+    want = []
+    for x in lines:
+        toks = [t for t in x.split(" ") if t]
+        if toks:
+            want.append((toks[0], number(toks[1]) if len(toks) > 1 else None))
+    assert parsed == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(lines=st.lists(LINES, max_size=40))
+def test_site_lines_and_typed_lines(spark, lines):
+    got = sorted(((r.site, r.ip) for r in wl.site_lines(frame(spark, lines)).collect()), key=repr)
+    want = sorted(((p[5], p[0]) for p in (x.split("\t") for x in lines) if len(p) >= 6), key=repr)
+    assert got == want
+
+    from kestrel.sources.schema import apply_positional
+    ddl = "ip STRING, day DATE, ts BIGINT"
+    typed = apply_positional(frame(spark, lines).where("line <> ''"), ddl).collect()
+
+    def day(t):
+        ok = len(t) == 10 and t[4] == "-" and t[7] == "-" and (t[:4] + t[5:7] + t[8:]).isdigit() and t.isascii()
+        if not ok:
+            return None
+        try:
+            return dt.date(int(t[:4]), int(t[5:7]), int(t[8:]))
+        except ValueError:
+            return None
+
+    def big(t):
+        body = t[1:] if t.startswith("-") else t
+        ok = body != "" and all(c in "0123456789" for c in body) and -2 ** 63 <= int(t) < 2 ** 63
+        return int(t) if ok else None
+
+    expect = []
+    for x in lines:
+        if x == "":
+            continue
+        p = x.split("\t")
+        expect.append((p[0], day(p[1]) if len(p) > 1 else None, big(p[2]) if len(p) > 2 else None))
+    assert sorted((tuple(r) for r in typed), key=repr) == sorted(expect, key=repr)
