@@ -34,7 +34,14 @@ def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "appen
         transform: Callable[[DataFrame, int], DataFrame] | None = None,
         available_now: bool = True, processing_time: str | None = None,
         name: str | None = None) -> StreamingQuery:
-    """Starts ``stream`` into the idempotent batch sink and waits until the input is drained."""
+    """Starts ``stream`` into the idempotent batch sink and waits until the input is drained.
+
+    An empty, schema-only batch -1 is written first, so the sink reads back as an empty table with
+    the right columns even when no batch ever produced a row.
+    """
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], stream.schema)
+    batch_writer(sink, transform)(empty, -1)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(sink, transform)))

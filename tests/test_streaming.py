@@ -213,3 +213,13 @@ def test_late_lines_are_dropped_only_beyond_the_allowance(spark, tmp_path):
                    parts=[first, late])
     assert strict.agg(F.sum("pv")).first()[0] == 30
     assert loose.agg(F.sum("pv")).first()[0] == 31
+
+
+def test_an_empty_stream_reads_back_as_an_empty_table(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(spark, str(landing), [], SOCKET, 0)
+    stream = spark.readStream.schema(SOCKET).option("recursiveFileLookup", "true").parquet(str(landing))
+    run(socket.window_counts(socket.parse(stream), "5 seconds"), str(tmp_path / "sink"), str(tmp_path / "ckpt"),
+        "update")
+    out = read_sink(spark, str(tmp_path / "sink"), keys=["window_start", "key"])
+    assert out.columns == ["window_start", "key", "n_lines"] and out.count() == 0
