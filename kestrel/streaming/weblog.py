@@ -38,11 +38,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, site, count(*) AS pv FR
 """
 
 
-def hourly_site_visitors(lines: DataFrame, lateness: str = "12 hours", rsd: float = 0.01) -> DataFrame:
+def hourly_site_visitors(lines: DataFrame, lateness: str = "12 hours", lg_config_k: int = 12) -> DataFrame:
     """Page views and estimated distinct visitor addresses per (hour, site) over the stream.
 
-    The visitor estimate is a HyperLogLog++ sketch kept in the aggregation state, so the state per
-    window is fixed-size however many visitors a site has; update mode emits every change.
+    The visitor estimate is a HyperLogLog sketch kept in the aggregation state: exact and tiny
+    while a window has few visitors, bounded by ``2^lg_config_k`` registers however many it gets
+    (relative error about 1.6% at the default); update mode emits every change.
     """
     parts = wl.fields(F.col("line"))
     hits = (lines.select(parts.alias("_f")).where(F.size("_f") >= wl.SITE + 1)
@@ -52,5 +53,6 @@ def hourly_site_visitors(lines: DataFrame, lateness: str = "12 hours", rsd: floa
             .select(F.timestamp_millis("_ms").alias("event_ts"), "site", "ip"))
     return (hits.withWatermark("event_ts", lateness)
             .groupBy(F.window("event_ts", "1 hour").alias("w"), "site")
-            .agg(F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("ip", rsd).alias("uv_est"))
-            .select(F.col("w.start").alias("window_start"), "site", "pv", F.col("uv_est").cast("double")))
+            .agg(F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("ip", lg_config_k).alias("_sketch"))
+            .select(F.col("w.start").alias("window_start"), "site", "pv",
+                    F.hll_sketch_estimate("_sketch").cast("double").alias("uv_est")))
