@@ -12,7 +12,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.people import typed_people, with_validity
+from kestrel.functions.people import typed_field, typed_people, with_validity
 from kestrel.session import work_path
 from kestrel.sources import catalog
 from kestrel.sources.schema import schema_of
@@ -29,21 +29,33 @@ class Person:
     sex: Optional[int]
 
 
-def load_people(spark: SparkSession, folder: str, quarantine: str, view: str = VIEW) -> DataFrame:
+def load_people(spark: SparkSession, folder: str, output: str, view: str = VIEW) -> DataFrame:
     """Valid lines as (name STRING, age BIGINT), registered as the temporary view ``view``.
 
-    Invalid lines are written unchanged to ``quarantine`` (Parquet).  The returned frame is the
-    view, so SQL text and the DataFrame API see the same rows.
+    One pass parses every line and writes one Parquet folder partitioned by ``status``: typed rows
+    under ``status=valid`` and invalid lines, unchanged, under ``status=quarantine``.  The view
+    reads the valid part back, so SQL text and the DataFrame API see the same stored rows.
     """
     checked = with_validity(read_table(spark, folder, TABLE))
-    checked.where(~F.col("_valid")).select("line").write.mode("errorifexists").parquet(quarantine)
-    people = typed_people(read_table(spark, folder, TABLE), [("name", "string"), ("age", "bigint")])
-    people.createOrReplaceTempView(view)
+    v = F.col("_v")
+    rows = checked.select(
+        F.when(F.col("_valid"), "valid").otherwise("quarantine").alias("status"),
+        F.when(~F.col("_valid"), F.col("line")).alias("line"),
+        F.when(F.col("_valid"), typed_field(v, "name", "string")).alias("name"),
+        F.when(F.col("_valid"), typed_field(v, "age", "bigint")).alias("age"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(output)
+    stored = spark.read.parquet(output)
+    stored.where(F.col("status") == "valid").select("name", "age").createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The invalid lines kept by ``load_people``."""
+    return spark.read.parquet(output).where(F.col("status") == "quarantine").select("line")
+
+
 def people_json_load(spark: SparkSession, folder: str) -> DataFrame:
-    return load_people(spark, folder, work_path(spark, "people-quarantine"))
+    return load_people(spark, folder, work_path(spark, "people"))
 
 
 PEOPLE_SQL = """

@@ -217,3 +217,13 @@ def test_partition_trace_keeps_rows_and_places_each_key_once(spark):
     for r in rows:
         assert 0 <= r.part_after < 5
         assert homes.setdefault(r.k, r.part_after) == r.part_after
+
+
+def test_people_load_keeps_invalid_lines_apart(spark, tables, tmp_path):
+    lines = ['{"name":"Ann","age":40}', '{"name":"Dee"', "", "[1]", '{"name":"Bo"}']
+    folder = tables(person_json=([(x,) for x in lines], "line string"))
+    out = str(tmp_path / "people-out")
+    loaded = people.load_people(spark, folder, out)
+    assert bag(loaded.collect()) == bag([("Ann", 40), ("Bo", None)])
+    assert bag(spark.sql("SELECT name FROM people_view WHERE age IS NULL").collect()) == bag([("Bo",)])
+    assert sorted(r.line for r in people.quarantined_lines(spark, out).collect()) == sorted(['{"name":"Dee"', "", "[1]"])
