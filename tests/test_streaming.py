@@ -223,3 +223,19 @@ def test_an_empty_stream_reads_back_as_an_empty_table(spark, tmp_path):
         "update")
     out = read_sink(spark, str(tmp_path / "sink"), keys=["window_start", "key"])
     assert out.columns == ["window_start", "key", "n_lines"] and out.count() == 0
+
+
+def test_boundary_event_belongs_to_the_window_starting_there(spark):
+    rows = [(T0 + dt.timedelta(seconds=5), "hello 1"), (T0 + dt.timedelta(seconds=4, microseconds=999999), "hello 2")]
+    counts = socket.window_counts(socket.parse(spark.createDataFrame(rows, SOCKET)), "5 seconds")
+    got = sorted((r.window_start, r.n_lines) for r in counts.collect())
+    assert got == [(T0, 1), (T0 + dt.timedelta(seconds=5), 1)]
+
+
+def test_a_replayed_batch_is_stored_once(spark, tmp_path):
+    from kestrel.streaming.runner import batch_writer
+    write = batch_writer(str(tmp_path / "sink"))
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    write(batch, 7)
+    write(batch, 7)
+    assert bag(read_sink(spark, str(tmp_path / "sink")).collect()) == bag([("a", 1), ("b", 2)])
