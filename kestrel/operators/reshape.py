@@ -19,10 +19,8 @@ def group_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def ungroup_values(grouped: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per value again: the inverse of ``group_values``."""
-    run = F.explode("values").alias("_r")
-    return (grouped.select(*keys, run)
-            .select(*keys, F.explode(F.array_repeat(F.col("_r.v"), F.col("_r.n").cast("int")))
-                    .alias(value)))
+    runs = grouped.select(*keys, F.explode("values").alias("_r"))
+    return expand_counts(runs.select(*keys, F.col("_r.v").alias(value), F.col("_r.n").alias("_count")), "_count")
 
 
 def rows_from_columns(df: DataFrame, keep: Sequence[str], values: Sequence[Column],
@@ -34,4 +32,23 @@ def rows_from_columns(df: DataFrame, keep: Sequence[str], values: Sequence[Colum
             .select(*keep, F.col("p").cast("int").alias(pos), F.col("x").alias(out)))
 
 
-__all__ = ["group_values", "ungroup_values", "rows_from_columns", "value_runs"]
+__all__ = ["group_values", "ungroup_values", "rows_from_columns", "expand_counts", "value_runs"]
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000,
+                  partitions: int | None = None) -> DataFrame:
+    """Each row repeated ``count_col`` times (the column itself is dropped).
+
+    A count is cut into chunks of at most ``chunk`` copies; the chunk descriptors (small) are
+    hash-spread over ``partitions`` tasks before expanding, so one very large count neither builds
+    one huge array nor lands on one task.
+    """
+    keep = [c for c in df.columns if c != count_col]
+    n = F.col(count_col).cast("bigint")
+    chunks = (df.where(n > 0)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
+              .withColumn("_n", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)))
+    spread = (chunks.repartition(partitions, *[F.col(c) for c in keep], "_chunk") if partitions
+              else chunks.repartition(*[F.col(c) for c in keep], "_chunk"))
+    return spread.select(*keep, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_x")) \
+        .select(*keep)

@@ -88,3 +88,12 @@ def test_top_n_per_group_keeps_the_smallest(spark, rows, parts, n):
         if v is not None:
             want[k].append(v)
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v)[:n] for k, v in want.items()}
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(min_value=0, max_value=12), max_size=15), chunk=st.integers(min_value=1, max_value=5))
+def test_expanded_counts_repeat_each_row(spark, counts, chunk):
+    from kestrel.operators.reshape import expand_counts
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "id int, c bigint")
+    got = collections.Counter(r.id for r in expand_counts(df, "c", chunk=chunk, partitions=3).collect())
+    assert got == collections.Counter({i: c for i, c in enumerate(counts) if c > 0})
