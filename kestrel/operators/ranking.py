@@ -35,8 +35,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column], partition_by: Sequen
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    ordered = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-               .checkpoint(eager=True))
+    ordered = ordered_partitions(df, sort_cols, n).drop("_tie").checkpoint(eager=True)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     stats = (tagged.groupBy("_pid", *partition_by)
@@ -54,6 +53,19 @@ def sequence_number(df: DataFrame, order: Sequence[Column], partition_by: Sequen
     return joined.select(*[F.col(f"_t.`{c}`") for c in df.columns], pos.alias(name))
 
 
+def ordered_partitions(df: DataFrame, sort_cols: Sequence[Column], n: int) -> DataFrame:
+    """``df`` range-partitioned into ``n`` partitions and sorted within each by ``sort_cols``.
+
+    Range partitioning keeps equal keys together, so many identical rows would all land in one
+    partition.  A per-row id (``_tie``, fixed by the input's splits) is appended as the last key:
+    rows equal in every ordering column are interchangeable, and the id lets the sampler split
+    them over partitions.
+    """
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    cols = list(sort_cols) + [F.col("_tie").asc()]
+    return keyed.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
 def tie_rank(numbered: DataFrame, partition_by: Sequence[str], tie_cols: Sequence[str],
              position: str, name: str = "rank") -> DataFrame:
     """SQL ``rank()`` from positions: the first position among rows tied on ``tie_cols``.

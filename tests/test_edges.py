@@ -227,3 +227,13 @@ def test_people_load_keeps_invalid_lines_apart(spark, tables, tmp_path):
     assert bag(loaded.collect()) == bag([("Ann", 40), ("Bo", None)])
     assert bag(spark.sql("SELECT name FROM people_view WHERE age IS NULL").collect()) == bag([("Bo",)])
     assert sorted(r.line for r in people.quarantined_lines(spark, out).collect()) == sorted(['{"name":"Dee"', "", "[1]"])
+
+
+def test_identical_rows_spread_over_partitions_when_numbered(spark):
+    from kestrel.operators.ranking import ordered_partitions
+    df = spark.range(0, 6000, 1, 6).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(-1)).alias("v"))
+    parts = (ordered_partitions(df, [F.col("v").asc()], 8).where("v = -1")
+             .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    assert len(parts) >= 4 and max(r["count"] for r in parts) < 4000 / 2
+    numbered = sequence_number(df, [F.col("v").asc()], name="pos").collect()
+    assert sorted(r.pos for r in numbered) == list(range(1, 6001))
