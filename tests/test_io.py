@@ -115,3 +115,22 @@ def test_text_reader_and_persisted_reuse(spark, tmp_path):
     assert cached.count() == 3 and cached.where("value LIKE 'hello%'").count() == 2
     assert cached.storageLevel.useDisk
     cached.unpersist()
+
+
+def test_a_failed_writer_is_closed_and_commits_nothing(tmp_path):
+    import pandas as pd
+    from kestrel.operators.sinks import JsonLinesWriter
+    writer = JsonLinesWriter(str(tmp_path), partition=3, attempt=0)
+    try:
+        writer.write(pd.DataFrame({"k": ["a"], "v": [1]}))
+        raise RuntimeError("task lost")
+    except RuntimeError:
+        pass
+    finally:
+        writer.close()
+    assert writer.handle.closed and not writer.committed
+    assert not (tmp_path / "part-00003.jsonl").exists()
+    retry = JsonLinesWriter(str(tmp_path), partition=3, attempt=1)
+    retry.write(pd.DataFrame({"k": ["a", "b"], "v": [1, None]}))
+    retry.commit()
+    assert (tmp_path / "part-00003.jsonl").read_text().count("\n") == 2
