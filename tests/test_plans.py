@@ -47,3 +47,15 @@ def test_scans_read_only_needed_columns(spark):
     df = users.user_score_mean(spark, data_dir("sf0.001"))
     plan = executed(df)
     assert "ReadSchema: struct<id:bigint,name:string>" in plan
+
+
+def test_outer_joins_use_no_outer_join_operator(spark):
+    for job in (users.join_left, users.join_right, users.join_full):
+        plan = executed(job(spark, data_dir("sf0.001")))
+        assert "FullOuter" not in plan and "LeftOuter" not in plan and "RightOuter" not in plan
+        assert "LeftAnti" in plan
+
+
+def test_numbering_reads_one_checkpointed_sort(spark):
+    plan = executed(keyed.sort_global(spark, data_dir("sf0.001")))
+    assert "rangepartitioning" not in plan and "Scan ExistingRDD" in plan
