@@ -134,3 +134,13 @@ def test_a_failed_writer_is_closed_and_commits_nothing(tmp_path):
     retry.write(pd.DataFrame({"k": ["a", "b"], "v": [1, None]}))
     retry.commit()
     assert (tmp_path / "part-00003.jsonl").read_text().count("\n") == 2
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from kestrel.cli import JOBS, main
+    assert main(["list"]) == 0
+    assert "top_sites:" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["run", "top_sites", "--input", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 10
+    assert all(callable(f) for f in JOBS.values())
