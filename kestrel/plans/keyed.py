@@ -39,6 +39,7 @@ DISTINCT_PAIRS_SQL = "SELECT DISTINCT k, v FROM keyed_values"
 
 
 def table_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table row count, non-NULL value count and 64-bit value sum."""
     return pairs(spark, folder).agg(F.count(F.lit(1)).alias("rows"), F.count("v").alias("n"),
                                     F.sum(F.col("v").cast("bigint")).alias("total"))
 

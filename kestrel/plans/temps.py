@@ -31,6 +31,7 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_max(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per calendar day with a valid reading: its highest temperature."""
     return readings(spark, folder).groupBy("year", "month", "day").agg(F.max("temp").alias("temp"))
 
 
@@ -53,6 +54,7 @@ SELECT * FROM k WHERE rank <= 2
 
 
 def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: number of valid readings, minimum, maximum and mean temperature."""
     return readings(spark, folder).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"), F.avg("temp").cast("double").alias("mean_temp"))

@@ -34,6 +34,7 @@ def word_counts_of(words: DataFrame) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every space-separated token over all lines."""
     return word_counts_of(word_tokens(spark, folder))
 
 
