@@ -12,11 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udtf, pandas_udf, udtf
 
 TIMES_TEN = "times_ten"
 MEAN_OF_PARTIALS = "mean_of_partials"
 TOKENS_OF = "tokens_of"
+TOKENS_OF_BATCH = "tokens_of_batch"
 
 
 @pandas_udf(T.IntegerType())
@@ -49,6 +50,28 @@ class TokensOf:
                 pos += 1
 
 
+@arrow_udtf(returnType=T.StructType([T.StructField("word", T.StringType()), T.StructField("pos", T.IntegerType())]))
+class TokensOfBatch:
+    """The same rows as ``TokensOf`` for a whole table argument, computed per Arrow batch:
+    split with Arrow compute, drop empty pieces, number the remaining ones within each line."""
+
+    def eval(self, batch):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        pieces = pc.split_pattern(batch.column(0), " ")
+        flat = pc.list_flatten(pieces)
+        owner = pc.list_parent_indices(pieces).to_numpy()
+        keep = pc.not_equal(flat, "").fill_null(False)
+        words = pc.filter(flat, keep)
+        owner = owner[keep.to_numpy(zero_copy_only=False)]
+        index = np.arange(len(owner))
+        starts = np.r_[0, np.flatnonzero(np.diff(owner)) + 1] if len(owner) else np.array([], dtype=np.int64)
+        first = np.repeat(starts, np.diff(np.r_[starts, len(owner)]))
+        yield pa.table({"word": words.cast(pa.string()), "pos": pa.array(index - first, pa.int32())})
+
+
 def register_all(spark: SparkSession) -> None:
     from kestrel.session import ship_package
 
@@ -56,6 +79,7 @@ def register_all(spark: SparkSession) -> None:
     spark.udf.register(TIMES_TEN, times_ten)
     spark.udf.register(MEAN_OF_PARTIALS, mean_of_partials)
     spark.udtf.register(TOKENS_OF, TokensOf)
+    spark.udtf.register(TOKENS_OF_BATCH, TokensOfBatch)
 
 
 def partial_sums(df: DataFrame, key: str, value: str, fanout: int = 16) -> DataFrame:

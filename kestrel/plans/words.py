@@ -120,15 +120,17 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_rows_udtf(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows through the SQL-registered user table function ``tokens_of``.
+    """The same rows through the SQL-registered user table function ``tokens_of_batch``.
 
-    The function is Arrow-optimized and joined laterally, so each task feeds it batches of lines.
+    The function takes the lines as a table argument and works on whole Arrow batches (split,
+    filter and numbering in Arrow compute and numpy), so no Python code runs per line.  The
+    row-at-a-time form ``tokens_of(line)`` is registered too, for lateral joins.
     """
     from kestrel.operators import udfs
 
     udfs.register_all(spark)
-    return spark.sql(f"SELECT t.word, t.pos FROM {{lines}}, LATERAL {udfs.TOKENS_OF}(line) t",
-                     lines=read_table(spark, folder, TABLE))
+    return spark.sql(f"SELECT word, pos FROM {udfs.TOKENS_OF_BATCH}(TABLE({{lines}}))",
+                     lines=read_table(spark, folder, TABLE).select("line"))
 
 
 TOKEN_POSITIONS_SQL = """

@@ -82,6 +82,8 @@ def test_user_functions_from_sql(spark):
     lines = spark.createDataFrame([("a  b",), ("",), ("x",)], "line string")
     rows = spark.sql("SELECT t.word, t.pos FROM {l}, LATERAL tokens_of(line) t", l=lines).collect()
     assert bag(rows) == bag([("a", 0), ("b", 1), ("x", 0)])
+    batch_rows = spark.sql("SELECT word, pos FROM tokens_of_batch(TABLE({l}))", l=lines).collect()
+    assert bag(batch_rows) == bag(rows)
 
 
 def test_partition_tools_keep_rows(spark):
