@@ -124,10 +124,14 @@ def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     else:
         total, ts, lines = 0, [], []
     frames = [pd.DataFrame({"arrival_ts": pd.Series(ts, dtype="datetime64[us]"),
-                            "line": pd.Series(lines, dtype="object")})]
+                            "line": pd.Series(lines, dtype="object")})] if ts else []
     for b in batches:
-        frames.append(pd.DataFrame({"arrival_ts": b["arrival_ts"].astype("datetime64[us]"),
-                                    "line": b["line"].astype("object")}))
+        if len(b):
+            frames.append(pd.DataFrame({"arrival_ts": b["arrival_ts"].astype("datetime64[us]"),
+                                        "line": b["line"].astype("object")}))
+    if not frames:
+        state.update((int(total), [], []))
+        return
     rows = pd.concat(frames, ignore_index=True).sort_values(["arrival_ts", "line"], kind="stable")
     if state.hasTimedOut:
         ready = rows
