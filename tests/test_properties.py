@@ -1,4 +1,4 @@
-"""Properties of the core operators on random small inputs, checked against brute force."""
+"""Properties of the core operators on random small inputs (made up for the tests), checked against brute force."""
 
 import collections
 
