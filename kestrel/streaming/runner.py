@@ -33,11 +33,14 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
 def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
         transform: Callable[[DataFrame, int], DataFrame] | None = None,
         available_now: bool = True, processing_time: str | None = None,
-        name: str | None = None) -> StreamingQuery:
+        name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Starts ``stream`` into the idempotent batch sink and waits until the input is drained.
 
     An empty, schema-only batch -1 is written first, so the sink reads back as an empty table with
-    the right columns even when no batch ever produced a row.
+    the right columns even when no batch ever produced a row.  ``state_partitions`` fixes the
+    number of partitions of the query's stateful operators; it applies only while the query
+    starts (the session's setting is restored), and a restarted query keeps the number stored in
+    its checkpoint.
     """
     spark = stream.sparkSession
     empty = spark.createDataFrame([], stream.schema)
@@ -51,7 +54,13 @@ def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "appen
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if processing_time or not available_now:
         query.processAllAvailable()
         query.stop()
