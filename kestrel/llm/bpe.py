@@ -23,7 +23,7 @@ from kestrel.llm.frames import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words and chunks remembered by one Python worker; the memory is emptied when it is full.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 ENCODED = "ids array<int>, decoded string"
 
 
