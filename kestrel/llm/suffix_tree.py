@@ -28,11 +28,13 @@ DEPTH = 6
 #: So many first letters of a word are predicted across the word's start, from so many letters before it.
 HEAD, TAIL = 3, 2
 END = "\n"
+#: Stands for all letters that a state has not seen; a tab is in no word.
+OTHER = "\t"
 #: Words with more than this share of all tokens are frequent; there can be no more than its inverse.
 FREQUENT_SHARE = 1e-6
 #: Letter counts that the tree may hold; beyond it the states that diverge least go.
 MAX_TREE_ENTRIES = 1_500_000
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 BASE_COUNT = 0.1
 
 
@@ -74,13 +76,10 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             for text in batch.column(0):
                 words = [*(text.as_py() or "").encode().lower().split(), END.encode()]
                 tokens.update(words)
-                tail = ""
-                for word in words:
-                    found = known.get(word)
-                    if found is None:
-                        found = known[word] = ends(word.decode())
-                    heads[tail, found[0]] += 1
-                    tail = found[1]
+                for word in set(words).difference(known):
+                    known[word] = ends(word.decode())
+                found = [known[word] for word in words]
+                heads.update(zip(["", *(tail for _, tail in found)], [head for head, _ in found]))
             if len(tokens) > 1_000_000:
                 yield rows()
                 tokens.clear(), heads.clear(), known.clear()
@@ -131,58 +130,61 @@ def grow_tree(token_counts: DataFrame, max_entries: int = MAX_TREE_ENTRIES) -> D
     return counts.join(gains.select("context"), "context", "left_semi").union(counts.where("context = ''"))
 
 
+def log_chances(states: dict[str, dict[str, int]]) -> dict[str, float]:
+    """log10 probability of each letter after each state, keyed by both joined.
+
+    A state's counts are smoothed towards the next shorter state, in proportion to its number of different
+    letters.  A state joined with OTHER has the factor for letters that it has not seen.
+    """
+    known: dict[str, float] = {OTHER: log10(1 / 0x110000)}
+    for state in sorted(states, key=len):
+        counts = states[state]
+        kinds, total = len(counts), sum(counts.values())
+        shorter = {letter: chance(known, state[1:], letter) if state else known[OTHER] for letter in counts}
+        known |= {state + letter: log10((n + kinds * 10 ** shorter[letter]) / (total + kinds))
+                  for letter, n in counts.items()}
+        known[state + OTHER] = log10(kinds / (total + kinds)) + (0 if state else known[OTHER])
+    return known
+
+
+def chance(known: dict[str, float], context: str, letter: str) -> float:
+    """log10 probability of a letter: from the longest suffix of ``context`` that is a state."""
+    factor = 0.0
+    while (found := known.get(context + letter)) is None:
+        factor += known.get(context + OTHER, 0.0)
+        if not context:
+            return factor
+        context = context[1:]
+    return factor + found
+
+
 class SuffixTree:
-    """``states``: next-letter counts by context."""
+    """Scores words with the result of ``log_chances``."""
 
-    def __init__(self, states: dict[str, dict[str, int]]) -> None:
-        self.states = states
-        self.totals = {context: sum(n.values()) for context, n in states.items()}
+    def __init__(self, known: dict[str, float]) -> None:
+        self.known = known
+        self.steps: dict[str, float] = {}
         self.heads: dict[str, float] = {}
-        self.rests: dict[str, float] = {}
-        self.letters: dict[tuple[str, str], float] = {}
-
-    def chance(self, context: str, letter: str) -> float:
-        """Probability of a letter after ``context``: the longest suffix that is a state, smoothed."""
-        while context and context not in self.states:
-            context = context[1:]
-        counts = self.states.get(context, {})
-        shorter = self.chance(context[1:], letter) if context else 1 / 0x110000
-        kinds = len(counts) or 1
-        return (counts.get(letter, 0) + kinds * shorter) / (self.totals.get(context, 0) + kinds)
-
-    def _sum(self, steps: list[tuple[str, str]]) -> float:
-        known, total = self.letters, 0.0
-        for step in steps:
-            value = known.get(step)
+
+    def sum(self, steps: list[tuple[str, str]]) -> float:
+        """log10 probability of the letters of ``steps``."""
+        remembered, total = self.steps, 0.0
+        for context, letter in steps:
+            value = remembered.get(context + letter)
             if value is None:
-                value = log10(self.chance(*step))
-                _remember(known, step, value)
+                if len(remembered) >= CACHE_ENTRIES:
+                    remembered.clear()
+                value = remembered[context + letter] = chance(self.known, context, letter)
             total += value
         return total
 
     def head(self, tail: str, head: str) -> float:
-        """log10 probability of a word's first letters after the end of the word before."""
-        key = f"{tail}^{head}"
-        found = self.heads.get(key)
-        if found is None:
-            found = self._sum(head_steps(tail, head))
-            _remember(self.heads, key, found)
+        """log10 probability of a word's first letters after the end of the word before; remembered."""
+        if len(self.heads) >= CACHE_ENTRIES:
+            self.heads.clear()
+        found = self.heads[tail + head] = self.sum(head_steps(tail, head[1:]))
         return found
 
-    def rest(self, token: str) -> float:
-        """log10 probability of a word's other letters."""
-        found = self.rests.get(token)
-        if found is None:
-            found = self._sum(rest_steps(token))
-            _remember(self.rests, token, found)
-        return found
-
-
-def _remember(known: dict, key, value: float) -> None:
-    if len(known) >= CACHE_ENTRIES:
-        known.clear()
-    known[key] = value
-
 
 def _first_scores(text: Column, tree, frequent) -> Column:
     """Per text: its tokens, its score, the yardstick's part of frequent tokens, and hashes of the others."""
@@ -190,7 +192,7 @@ def _first_scores(text: Column, tree, frequent) -> Column:
     @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,score:double,base:double,others:array<bigint>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SuffixTree(tree.value)
-        common = {token.encode(): (log10(n + BASE_COUNT), model.rest(token), *ends(token))
+        common = {token.encode(): (log10(n + BASE_COUNT), model.sum(rest_steps(token)), f"^{ends(token)[0]}", ends(token)[1])
                   for token, n in frequent.value.items()}
         for texts in batches:
             rows, hashes, sizes = [], [], [0]
@@ -204,9 +206,12 @@ def _first_scores(text: Column, tree, frequent) -> Column:
                         base += log_count
                     else:
                         word = token.decode()
-                        rest, (head, last) = model.rest(word), ends(word)
+                        head, last = ends(word)
+                        head = f"^{head}"
+                        rest = model.sum(rest_steps(word))
                         hashes.append(xxhash.xxh64_intdigest(token, 42))
-                    score += rest + model.head(tail, head)
+                    start = model.heads.get(tail + head)
+                    score += rest + (model.head(tail, head) if start is None else start)
                     tail = last
                 sizes.append(len(hashes))
                 rows.append((len(tokens), len(tokens) - len(hashes) + before, score, base))
@@ -235,7 +240,8 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str
     states: dict[str, dict[str, int]] = {}
     for row in grow_tree(counts).toLocalIterator():
         states.setdefault(row.context, {})[row.letter] = row.n
-    tree = context.broadcast(states)
+    tree = context.broadcast(log_chances(states))
+    del states  # the executors' copy is enough
     first = staged(df.select(
         F.col(doc_id).alias("doc_id"), chosen.alias("training"), F.monotonically_increasing_id().alias("uid"),
         _first_scores(F.col(text), tree, frequent).alias("s")).select("doc_id", "training", "uid", "s.*"), "first-scores")

@@ -25,10 +25,12 @@ HISTORY = 8
 #: Documents taken off every count; an expression in no more documents is rare.
 DISCOUNT = 3
 #: Labelled documents that the models learn from, at most; every fourth of them sets the scale of scores.
-MAX_TRAINING_DOCUMENTS = 12_000
+MAX_TRAINING_DOCUMENTS = 6_000
 THRESHOLD = 0.3
 CACHE_ENTRIES = 400_000
 WORD = re.compile(r"\w+")
+#: Stands for every letter that is rare after a history; no word contains it.
+RARE = "\n"
 
 
 def steps(word: str) -> list[tuple[str, str]]:
@@ -78,9 +80,12 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
 
 
 class Contrast:
-    """Compares the two likelihoods of a text; ``ratios`` maps a step, or a history, to its log ratio."""
+    """Compares the two likelihoods of a text.
 
-    def __init__(self, ratios: dict[str | tuple[str, str], float]) -> None:
+    ``ratios`` maps a history and the letter after it, or a history and RARE, to the log ratio.
+    """
+
+    def __init__(self, ratios: dict[str, float]) -> None:
         self.ratios, self.words = ratios, {}
 
     def word(self, word: str) -> float:
@@ -89,8 +94,8 @@ class Contrast:
             get = self.ratios.get
             found = 0.0
             for history, letter in steps(word):
-                ratio = get((history, letter))
-                found += get(history, 0.0) if ratio is None else ratio
+                ratio = get(history + letter)
+                found += get(history + RARE, 0.0) if ratio is None else ratio
             if len(self.words) >= CACHE_ENTRIES:
                 self.words.clear()
             self.words[word] = found
@@ -159,9 +164,10 @@ def train(texts: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING
     # The sample is small, the work on it is not: spread it over all cores.
     spread = sample.repartition(2 * spark.sparkContext.defaultParallelism)
     counts = staged(_step_counts(spread.where("NOT scale").select("text", "toxic")), "toxicity-steps")
-    found = _log_ratios(counts).toPandas()  # bounded by the words of the bounded sample
-    ratios = {h if x is None else (h, x): r for h, x, r in found.itertuples(index=False, name=None)}
+    # Bounded by the words of the bounded sample.
+    ratios = {row.history + (row.letter or RARE): row.ratio for row in _log_ratios(counts).toLocalIterator()}
     model = ToxicityModel(spark, ratios, 0.0, 0.0)
+    del ratios  # the executors' copy is enough
     scaled = spread.where("scale").select(model.contrast(F.col("text")).alias("value"), "toxic").toPandas()
     model.slope, model.intercept = _logistic(scaled["value"].to_numpy(float), scaled["toxic"].to_numpy(float))
     return model
