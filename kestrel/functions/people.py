@@ -18,6 +18,15 @@ def parsed(line: Column) -> Column:
     return F.try_parse_json(line)
 
 
+def is_whole(line: Column) -> Column:
+    """Whether a line is one JSON value and nothing else.
+
+    The parser ignores text after a value.  Such text breaks at least one of the two wrappings.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull())
+
+
 def is_object(v: Column) -> Column:
     return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
 
@@ -38,7 +47,7 @@ def typed_field(v: Column, key: str, spark_type: str) -> Column:
 def with_validity(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds the parsed variant ``_v`` and a ``_valid`` flag."""
     v = parsed(F.col(line_col))
-    return df.withColumn("_v", v).withColumn("_valid", F.coalesce(is_object(F.col("_v")), F.lit(False)))
+    return df.withColumn("_v", v).withColumn("_valid", F.coalesce(is_object(F.col("_v")) & is_whole(F.col(line_col)), F.lit(False)))
 
 
 def typed_people(df: DataFrame, fields: list[tuple[str, str]], line_col: str = "line") -> DataFrame:

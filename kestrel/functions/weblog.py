@@ -15,6 +15,7 @@ from kestrel.functions.numbers import unsigned_long
 TAB = "\t"
 IP, REGION, DAY, TS_MS, USER_ID, SITE, ACTION = range(7)
 FIELD_COUNT = 7
+LAST_MILLIS = 253_402_300_799_999  # 9999-12-31 23:59:59.999 UTC, the last time a TIMESTAMP can hold
 
 # Line classes, in the order they are tested; the first that matches wins.
 LINE_CLASSES = ("empty", "short", "long", "bad_ts", "bad_user", "ok")
@@ -55,5 +56,6 @@ def line_class(line: Column) -> Column:
 
 
 def event_millis(parts: Column) -> Column:
-    """Field 3 as epoch milliseconds when it is only ASCII digits and fits 64 bits."""
-    return unsigned_long(field(parts, TS_MS))
+    """Field 3 as epoch milliseconds when it is only ASCII digits and a time before the year 10000."""
+    millis = unsigned_long(field(parts, TS_MS))
+    return F.when(millis <= LAST_MILLIS, millis)

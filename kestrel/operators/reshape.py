@@ -40,7 +40,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000,
     """Each row repeated ``count_col`` times (the column itself is dropped).
 
     A count is cut into chunks of at most ``chunk`` copies; the chunk descriptors (small) are
-    hash-spread over ``partitions`` tasks before expanding, so one very large count neither builds
+    hash-spread over ``partitions`` tasks (four per core by default) before expanding, so one very large count neither builds
     one huge array nor lands on one task.
     """
     keep = [c for c in df.columns if c != count_col]
@@ -48,7 +48,8 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000,
     chunks = (df.where(n > 0)
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
               .withColumn("_n", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)))
-    spread = (chunks.repartition(partitions, *[F.col(c) for c in keep], "_chunk") if partitions
-              else chunks.repartition(*[F.col(c) for c in keep], "_chunk"))
+    # An explicit number: adaptive execution would merge the small descriptors into one task.
+    partitions = partitions or 4 * df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(partitions, *[F.col(c) for c in keep], "_chunk")
     return spread.select(*keep, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_x")) \
         .select(*keep)

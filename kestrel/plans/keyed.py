@@ -7,9 +7,6 @@ aggregated measure, a bounded top-N (``WindowGroupLimit``) or built from (value,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,28 +162,12 @@ SELECT row_number() OVER (ORDER BY v DESC NULLS LAST, k ASC) AS pos, k, v FROM k
 
 
 def combine_sum_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per key sum, count and truncated mean from per-partition partials merged by key.
+    """Per key sum, count and truncated mean.
 
-    Each task folds its rows into one (sum, count) partial per key in pandas; only those partials
-    are shuffled and merged.  The same answer comes out on any number of partitions.
+    Spark folds each task's rows into one (sum, count) partial per key and merges only those; both stay
+    64-bit integers.  The same answer comes out on any number of partitions.
     """
-    from kestrel.session import ship_package
-
-    ship_package(spark)
-    df = pairs(spark, folder)
-
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for pdf in batches:
-            part = pdf.assign(c=pdf["v"].notna().astype("int64"),
-                              s=pdf["v"].fillna(0).astype("int64")).groupby("k", sort=False)[["s", "c"]].sum()
-            acc = part if acc is None else acc.add(part, fill_value=0)
-        if acc is not None and len(acc):
-            out = acc.reset_index()
-            yield pd.DataFrame({"k": out["k"], "s": out["s"].astype("int64"), "c": out["c"].astype("int64")})
-
-    merged = (df.mapInPandas(partials, "k string, s bigint, c bigint")
-              .groupBy("k").agg(F.sum("s").alias("sum"), F.sum("c").alias("n")))
+    merged = pairs(spark, folder).groupBy("k").agg(F.sum("v").alias("sum"), F.count("v").alias("n"))
     return merged.select("k", F.when(F.col("n") > 0, F.col("sum")).alias("sum"), "n",
                          trunc_div("sum", "n").alias("mean_trunc"))
 

@@ -14,8 +14,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """One row per line of a text file or folder, in column ``value``."""
-    reader = spark.read
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    return reader.text(path)
+    """One row per line of a text file or folder, in column ``value``.
+
+    ``min_partitions`` spreads the lines over that many tasks, for costly work on a small file.
+    """
+    lines = spark.read.text(path)
+    return lines.repartition(min_partitions) if min_partitions else lines

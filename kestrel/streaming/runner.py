@@ -6,7 +6,8 @@ so the sink holds each batch exactly once.  Progress (offsets and state) lives i
 checkpoint folder; restarting with the same checkpoint resumes after the last committed batch.
 
 For update-mode aggregations a key appears again whenever its value changes; ``read_sink`` with
-``keys`` keeps each key's row from the latest batch, which is its final value.
+``keys`` keeps each key's row from the latest batch, which is its final value.  Batches that were
+counted on their own hold partial counts; ``read_sink`` with ``totals`` adds them up per key.
 """
 
 from __future__ import annotations
@@ -72,8 +73,8 @@ def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "appen
 
 
 def read_sink(spark: SparkSession, sink: str, schema: str | None = None,
-              keys: Sequence[str] | None = None) -> DataFrame:
-    """All rows the sink received, or with ``keys`` the latest row of every key."""
+              keys: Sequence[str] | None = None, totals: Sequence[str] | None = None) -> DataFrame:
+    """All rows the sink received; with ``keys`` the latest row of every key, or the sums of ``totals``."""
     reader = spark.read
     if schema:
         reader = reader.schema(f"{schema}, {BATCH} bigint")
@@ -81,6 +82,8 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None,
     values = [c for c in rows.columns if c != BATCH]
     if not keys:
         return rows.select(*values)
+    if totals:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in totals)).select(*values)
     others = [c for c in values if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in others]).select(*values)

@@ -5,8 +5,10 @@ key = first token (exact); n = second token as a 32-bit integer when it is only
 an optional '-', else NULL.  Time is the arrival time.  Windows are half-open [start, end) and
 aligned to whole seconds UTC; a one-second interval is what the feed calls a batch.
 
-Event-time aggregations carry a watermark (``lateness``) so their state stays bounded: a window
-is dropped once the watermark passes its end.
+The per-second and per-window counts have no time limit, so late lines count too.  Apply them to
+each micro-batch (the runner's ``transform``) and add up the stored parts when reading: that keeps
+no state at all.  Jobs that emit final results only carry a watermark (``lateness``) instead, and
+drop a window once the watermark passes its end.
 """
 
 from __future__ import annotations
@@ -38,28 +40,23 @@ def scale(parsed: DataFrame, factor: int = 10) -> DataFrame:
     return parsed.select("arrival_ts", "key", (F.col("n").cast("bigint") * factor).alias("n10"))
 
 
-def second_counts(parsed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def second_counts(parsed: DataFrame) -> DataFrame:
     """Lines per key within each one-second interval (per batch, never cumulative)."""
-    return (parsed.withWatermark("arrival_ts", lateness)
-            .groupBy(F.window("arrival_ts", "1 second").alias("w"), "key")
+    return (parsed.groupBy(F.window("arrival_ts", "1 second").alias("w"), "key")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("batch_start"), "key", "n"))
 
 
-def window_counts(parsed: DataFrame, size: str, slide: str | None = None,
-                  lateness: str = LATENESS) -> DataFrame:
+def window_counts(parsed: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Lines per key per window of ``size`` starting every ``slide`` (tumbling when omitted)."""
     w = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
-    return (parsed.withWatermark("arrival_ts", lateness)
-            .groupBy(w.alias("w"), "key").agg(F.count(F.lit(1)).alias("n_lines"))
+    return (parsed.groupBy(w.alias("w"), "key").agg(F.count(F.lit(1)).alias("n_lines"))
             .select(F.col("w.start").alias("window_start"), "key", "n_lines"))
 
 
-def window_partials(parsed: DataFrame, size: str = "5 seconds", slide: str = "1 second",
-                    lateness: str = LATENESS) -> DataFrame:
+def window_partials(parsed: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
     """Each one-second batch's per-key count listed inside every window containing it, unmerged."""
-    return (parsed.withWatermark("arrival_ts", lateness)
-            .groupBy(F.window("arrival_ts", size, slide).alias("w"),
+    return (parsed.groupBy(F.window("arrival_ts", size, slide).alias("w"),
                      F.date_trunc("second", "arrival_ts").alias("batch_start"), "key")
             .agg(F.count(F.lit(1)).alias("n_lines"))
             .select(F.col("w.start").alias("window_start"), "batch_start", "key", "n_lines"))
@@ -106,11 +103,11 @@ def apply_allow_lists(flagged: DataFrame) -> DataFrame:
 
 TOTAL_STATE = T.StructType([
     T.StructField("total", T.LongType()),
-    T.StructField("ts", T.ArrayType(T.TimestampType())),
+    T.StructField("us", T.ArrayType(T.LongType())),
     T.StructField("lines", T.ArrayType(T.StringType())),
 ])
 TOTAL_OUT = T.StructType([
-    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("us", T.LongType()),
     T.StructField("key", T.StringType()),
     T.StructField("total", T.LongType()),
 ])
@@ -118,34 +115,31 @@ TOTAL_OUT = T.StructType([
 
 def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Adds a batch's lines to the key's buffer and releases, in (arrival_ts, line) order, those
-    the watermark has passed (all of them once the key's timeout fires)."""
+    the watermark has passed (all of them once the key's timeout fires).
+
+    Times are epoch microseconds: pandas would show them in the session's time zone."""
     if state.exists:
-        total, ts, lines = state.get
+        total, us, lines = state.get
     else:
-        total, ts, lines = 0, [], []
-    frames = [pd.DataFrame({"arrival_ts": pd.Series(ts, dtype="datetime64[us]"),
-                            "line": pd.Series(lines, dtype="object")})] if ts else []
-    for b in batches:
-        if len(b):
-            frames.append(pd.DataFrame({"arrival_ts": b["arrival_ts"].astype("datetime64[us]"),
-                                        "line": b["line"].astype("object")}))
+        total, us, lines = 0, [], []
+    frames = [pd.DataFrame({"us": pd.Series(us, dtype="int64"), "line": pd.Series(lines, dtype="object")})] if us else []
+    frames += [b[["us", "line"]] for b in batches if len(b)]
     if not frames:
         state.update((int(total), [], []))
         return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["arrival_ts", "line"], kind="stable")
+    rows = pd.concat(frames, ignore_index=True).sort_values(["us", "line"], kind="stable")
     if state.hasTimedOut:
         ready = rows
     else:
-        mark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-        ready = rows[rows["arrival_ts"] < mark]
+        ready = rows[rows["us"] < state.getCurrentWatermarkMs() * 1000]
     rest = rows.iloc[len(ready):]
     if len(ready):
-        yield pd.DataFrame({"arrival_ts": ready["arrival_ts"].to_numpy(), "key": key[0],
+        yield pd.DataFrame({"us": ready["us"].to_numpy(), "key": key[0],
                             "total": total + pd.RangeIndex(1, len(ready) + 1).to_numpy()})
         total += len(ready)
     if len(rest):
-        state.update((int(total), rest["arrival_ts"].tolist(), rest["line"].tolist()))
-        state.setTimeoutTimestamp(int(rest["arrival_ts"].max().value // 10**6) + 1)
+        state.update((int(total), rest["us"].tolist(), rest["line"].tolist()))
+        state.setTimeoutTimestamp(int(rest["us"].max()) // 1000 + 1)
     else:
         state.update((int(total), [], []))
 
@@ -163,10 +157,11 @@ def running_totals(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
     ship_package(feed.sparkSession)
     toks = tokens(F.col("line"))
     keyed = (feed.select("arrival_ts", "line", toks.alias("_t")).where(F.size("_t") > 0)
-             .select("arrival_ts", "line", F.get("_t", 0).alias("key")))
+             .select("arrival_ts", F.unix_micros("arrival_ts").alias("us"), "line", F.get("_t", 0).alias("key")))
     return (keyed.withWatermark("arrival_ts", lateness).groupBy("key")
             .applyInPandasWithState(_release, TOTAL_OUT, TOTAL_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                                    GroupStateTimeout.EventTimeTimeout)
+            .select(F.timestamp_micros("us").alias("arrival_ts"), "key", "total"))
 
 
 def socket_feed(spark, host: str, port: int) -> DataFrame:
@@ -180,10 +175,9 @@ def socket_feed(spark, host: str, port: int) -> DataFrame:
     return raw.select(F.col("timestamp").alias("arrival_ts"), F.col("value").alias("line"))
 
 
-def second_word_counts(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def second_word_counts(feed: DataFrame) -> DataFrame:
     """Occurrences of every token (not only the first) within each one-second batch."""
     words = feed.select("arrival_ts", F.explode(tokens(F.col("line"))).alias("word"))
-    return (words.withWatermark("arrival_ts", lateness)
-            .groupBy(F.window("arrival_ts", "1 second").alias("w"), "word")
+    return (words.groupBy(F.window("arrival_ts", "1 second").alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("batch_start"), "word", "n"))

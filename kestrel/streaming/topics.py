@@ -1,8 +1,8 @@
 """Jobs over a message-queue topic stream: (key, value, topic, partition, offset, timestamp).
 
 ``(topic, partition, offset)`` identifies a record; a record delivered twice is one record.
-Deduplication keeps its keys only within the watermark (``dropDuplicatesWithinWatermark``), so
-its state is bounded by time rather than by the length of the stream.
+Deduplication remembers a record for a fixed time after it arrived, whatever the record's own time, so
+its state is bounded and no late record is lost.
 
 The Kafka helpers build reader and writer options; the transformations are the same whether the
 records come from Kafka or from a replayed file.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 ID = ["topic", "partition", "offset"]
 LATENESS = "4 hours"
+REDELIVERY_GAP = "1 day"
 
 
 def kafka_reader(spark: SparkSession, bootstrap: str, pattern: str | None = None,
@@ -42,19 +43,27 @@ def from_kafka(raw: DataFrame) -> DataFrame:
                       "partition", "offset", "timestamp")
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """String key and value columns, as the Kafka sink expects; NULL keys stay NULL."""
-    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+def to_kafka(records: DataFrame, topic: str | None = None) -> DataFrame:
+    """String key and value columns, as the Kafka sink expects; NULL keys stay NULL.
+
+    With ``topic`` every row also names the output topic it goes to.
+    """
+    target = [F.lit(topic).alias("topic")] if topic else []
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"), *target)
 
 
-def deduplicated(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each record once, however often it was delivered within the watermark."""
-    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(ID)
+def deduplicated(records: DataFrame, gap: str = REDELIVERY_GAP) -> DataFrame:
+    """Each record once, however late it is.  ``gap`` must exceed the time between two deliveries."""
+    arrived = records.withColumn("_arrived", F.current_timestamp())
+    return arrived.withWatermark("_arrived", gap).dropDuplicatesWithinWatermark(ID).drop("_arrived")
 
 
 def hourly_key_counts(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Records per topic, hour of record time and key (NULL keys are a group); update mode."""
-    return (deduplicated(records, lateness)
+    """Records per topic, hour of record time and key (NULL keys are a group); update mode.
+
+    Hours more than ``lateness`` behind the latest record are final; records for them are dropped.
+    """
+    return (records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(ID)
             .groupBy("topic", F.window("timestamp", "1 hour").alias("w"), "key")
             .agg(F.count(F.lit(1)).alias("records"))
             .select("topic", F.col("w.start").alias("window_start"), "key", "records"))

@@ -1,6 +1,7 @@
 """Sinks, catalog objects, JDBC and user functions, on small made-up rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import udfs
 from kestrel.operators.lookup import enrich_per_partition
@@ -112,7 +113,8 @@ def test_text_reader_and_persisted_reuse(spark, tmp_path):
     path = tmp_path / "lines.txt"
     path.write_text("hello world\nhello ann\n\ngood ann\n")
     lines = read_text(spark, str(path), min_partitions=3)
-    assert [r.value for r in lines.collect()] == ["hello world", "hello ann", "", "good ann"]
+    assert sorted(r.value for r in lines.collect()) == ["", "good ann", "hello ann", "hello world"]
+    assert lines.rdd.getNumPartitions() == 3
     cached = persist(lines.where("value <> ''"))
     assert cached.count() == 3 and cached.where("value LIKE 'hello%'").count() == 2
     assert cached.storageLevel.useDisk
@@ -146,3 +148,40 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     assert main(["run", "top_sites", "--input", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_files_keep_spaces_quotes_line_breaks_and_empty_names(spark, tmp_path):
+    rows = [(" x ", 1), ("", 2), (None, 3), ('say "a,b"', 4), ("two\nlines", 5)]  # made up to be hard to write
+    df = spark.createDataFrame(rows, "name string, n int")
+    assert bag(files.csv_round_trip(df, str(tmp_path / "csv")).collect()) == bag(rows)
+    assert files.text_round_trip(df, str(tmp_path / "text")).count() == len(rows)
+
+
+def test_appending_no_rows_reads_back_no_rows(spark, tmp_path):
+    df = spark.createDataFrame([], "word string, n long")
+    assert files.append_parquet(df, str(tmp_path / "empty")).collect() == []
+
+
+def test_a_hot_key_expands_in_several_tasks(spark):
+    from kestrel.operators.reshape import expand_counts
+
+    out = expand_counts(spark.createDataFrame([("k", 2_000_000)], "k string, n long"), "n")
+    assert out.count() == 2_000_000
+    assert out.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_text_after_an_object_makes_a_line_invalid(spark):
+    from kestrel.functions.people import with_validity
+
+    lines = ['{"name":"a"}', ' {"name":"a"} ', '{"name":"a"} x', '{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}',
+             '{"name":"a"}] {}', '{"name":"a"}} {}', "[1]"]
+    got = with_validity(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "_valid").collect()
+    assert [r.line for r in got if r._valid] == lines[:2]
+
+
+def test_a_time_beyond_all_timestamps_is_skipped(spark):
+    from kestrel.streaming import weblog
+
+    line = "10.0.0.1\tR\t2026-10-01\t{}\t1\ts.test\tView"
+    df = spark.createDataFrame([(line.format("9" * 18),), (line.format(1790812800000),)], "line string")
+    assert weblog.hourly_site_views(df).count() == 1

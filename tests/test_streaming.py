@@ -239,3 +239,38 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     write(batch, 7)
     write(batch, 7)
     assert bag(read_sink(spark, str(tmp_path / "sink")).collect()) == bag([("a", 1), ("b", 2)])
+
+
+def test_records_a_day_late_are_kept_once(spark, tmp_path):
+    """Made-up records: two in time, then two a day late with one redelivery."""
+    day = dt.timedelta(days=1)
+    first = [("a", "1", "test", 0, 0, T0), ("a", "2", "test", 0, 1, T0)]
+    later = [("a", "3", "test", 0, 2, T0 - day), ("a", "4", "test", 0, 3, T0 - day), first[0]]
+    got = replay(spark, tmp_path, first, TOPIC, topics.deduplicated, "append", parts=(first, later))
+    assert bag(got.collect()) == bag(first + later[:2])
+
+
+def test_a_line_an_hour_late_counts(spark, tmp_path):
+    """Made-up lines: the second batch holds one that is an hour older than the first batch."""
+    late = T0 - dt.timedelta(hours=1)
+    parts = ([(T0, "hi 1"), (T0, "hi 2")], [(T0, "hi 3"), (late, "hi 4")])
+    replay(spark, tmp_path, parts[0], SOCKET, socket.parse, "append", parts=parts,
+           transform=lambda b, i: socket.window_counts(b, "5 seconds"))
+    got = read_sink(spark, str(tmp_path / "sink"), keys=["window_start", "key"], totals=["n_lines"])
+    assert bag(got.collect()) == bag([(T0, "hi", 3), (late, "hi", 1)])
+
+
+def test_running_totals_do_not_depend_on_the_time_zone(spark, tmp_path):
+    lines = [(1_760_000_000 + i // 2, f"hi {i}") for i in (3, 1, 2, 0, 5, 4)]
+    end = (1_760_090_000, "end 0")
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            make = lambda s: socket.running_totals(s.select(F.timestamp_seconds("at").alias("arrival_ts"), "line"))
+            folder = tmp_path / zone.replace("/", "-")
+            rows = replay(spark, folder, lines, "at long, line string", make, "append", parts=(lines, [end]))
+            found.append(bag(rows.select(F.unix_micros("arrival_ts"), "key", "total").where("key = 'hi'").collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] and [t for _, _, t in found[0]] == [1, 2, 3, 4, 5, 6]
