@@ -22,8 +22,10 @@ from tokenizers import Tokenizer
 from kestrel.llm.frames import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words and chunks remembered by one Python worker; the memory is emptied when it is full.
-CACHE_ENTRIES = 250_000
+#: Words, and chunks of each of two generations, remembered by one Python worker.
+CACHE_ENTRIES = 100_000
+#: Texts whose ids are Python objects at the same time.
+SLICE_ROWS = 256
 ENCODED = "ids array<int>, decoded string"
 
 
@@ -48,7 +50,8 @@ class Encoder:
         self.splitter = Tokenizer.from_file(path)
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.known_words: dict[str, list[int]] = {}
-        self.known_chunks: dict[str, list[int]] = {}
+        self.recent_chunks: dict[str, list[int]] = {}
+        self.earlier_chunks: dict[str, list[int]] = {}
 
     def merge(self, ids: list[int]) -> list[int]:
         """Applies the merges to a word's symbols, lowest rank first."""
@@ -100,9 +103,12 @@ class Encoder:
 
     def plain(self, text: str) -> list[int]:
         """Ids of a text without special tokens."""
-        return [i for word in self.split(text) for i in self.word(word)]
+        words = self.split(text)
+        return self.word(words[0]) if len(words) == 1 else [i for word in words for i in self.word(word)]
 
     def chunk(self, text: str) -> list[int]:
+        if not self.specials.search(text):
+            return self.plain(text)
         ids, at = [], 0
         for found in self.specials.finditer(text):
             ids += self.plain(text[at:found.start()])
@@ -113,15 +119,18 @@ class Encoder:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text.  White space only separates, so chunks encode on their own."""
-        known, ids = self.known_chunks, []
+        recent, ids = self.recent_chunks, []
         for chunk in text.replace("\n", " ").split(" "):
-            found = known.get(chunk)
+            found = recent.get(chunk)
             if found is None:
-                found = self.chunk(chunk)
-                if len(known) >= CACHE_ENTRIES:
-                    known.clear()
+                found = self.earlier_chunks.get(chunk)
+                if found is None:
+                    found = self.chunk(chunk)
+                if len(recent) >= CACHE_ENTRIES:  # frequent chunks come back from the generation before
+                    self.earlier_chunks, self.recent_chunks = recent, {}
+                    recent = self.recent_chunks
                 if len(chunk) <= 64:
-                    known[chunk] = found
+                    recent[chunk] = found
             ids += found
         return ids
 
@@ -154,10 +163,13 @@ def encode_texts(df: DataFrame, text: str = "text", name: str = "tokens",
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(path)
         for texts in batches:
-            ids = [bpe.encode(t.as_py() or "") for t in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.string())],
-                ["ids", "decoded"])
+            parts = []
+            for start in range(0, max(1, len(texts)), SLICE_ROWS):
+                ids = [bpe.encode(t.as_py() or "") for t in texts.slice(start, SLICE_ROWS)]
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.string())],
+                    ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
 
     return df.withColumn(name, encoded(F.col(text)))
 

@@ -27,7 +27,7 @@ DISCOUNT = 3
 #: Labelled documents that the models learn from, at most; every fourth of them sets the scale of scores.
 MAX_TRAINING_DOCUMENTS = 6_000
 THRESHOLD = 0.3
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 WORD = re.compile(r"\w+")
 #: Stands for every letter that is rare after a history; no word contains it.
 RARE = "\n"
