@@ -59,3 +59,9 @@ def test_outer_joins_use_no_outer_join_operator(spark):
 def test_numbering_reads_one_checkpointed_sort(spark):
     plan = executed(keyed.sort_global(spark, data_dir("sf0.001")))
     assert "rangepartitioning" not in plan and "Scan ExistingRDD" in plan
+
+
+def test_class_report_joins_once_after_the_numbering(spark):
+    df = scores.class_score_report(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2  # the numbering adds its offsets with the other one
