@@ -123,9 +123,14 @@ class RowFeedReader(DataSourceStreamReader):
         target = to_arrow_schema(self.schema)
         fs, _ = _fs_and_path(self.folder)
         names = [f.name for f in self.schema.fields]
-        pos = 0
         with fs.open_input_file(partition.path) as handle:
-            for batch in pq.ParquetFile(handle).iter_batches(batch_size=65536, columns=names):
+            file = pq.ParquetFile(handle)
+            # Row groups before the slice are skipped, so small batches do not reread the whole file.
+            group, pos = 0, 0
+            while pos + (rows := file.metadata.row_group(group).num_rows) <= partition.lo:
+                group, pos = group + 1, pos + rows
+            groups = list(range(group, file.num_row_groups))
+            for batch in file.iter_batches(batch_size=65536, row_groups=groups, columns=names):
                 a, b = max(partition.lo, pos), min(partition.hi, pos + batch.num_rows)
                 if a < b:
                     part = pa.Table.from_batches([batch.slice(a - pos, b - a)])
