@@ -4,7 +4,11 @@ The tree predicts a letter from the letters before it in the word; a word's firs
 from the last letters of the word before, which tell its language.  A longer context becomes a state only
 if its next-letter distribution diverges from its parent's by more than its extra parameters are worth.
 A letter's probability comes from the longest state that ends at it, smoothed towards shorter ones.  A word
-ends with a space and a text with a line break, so a text's probability is the product over its letters.
+ends with a space and a text with a line break, so a word's probability is the product over its letters.
+What follows a word's first letters is also predicted as a whole, from counts of the frequent words that start
+with them; these counts are smoothed towards the probability of the single letters.
+
+Tokens are split, coded and summed as whole Arrow arrays; Python sees each distinct word of a batch once.
 
 A unigram score of the same tokens serves as a yardstick.
 """
@@ -17,6 +21,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +36,47 @@ END = "\n"
 #: Stands for all letters that a state has not seen; a tab is in no word.
 OTHER = "\t"
 #: Words with more than this share of all tokens are frequent; there can be no more than its inverse.
-FREQUENT_SHARE = 1e-6
+FREQUENT_SHARE = 2e-7
 #: Letter counts that the tree may hold; beyond it the states that diverge least go.
 MAX_TREE_ENTRIES = 1_500_000
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 500_000
+#: Texts whose tokens are in memory at the same time.
+SLICE_ROWS = 4096
 BASE_COUNT = 0.1
 
 
-def ends(token: str) -> tuple[str, str]:
-    """A token's first letters and its last ones.  A space ends a word."""
-    return (token if token == END else f"{token} ")[:HEAD], token[-TAIL:]
+class Tokens:
+    """The tokens of some texts as codes: words with A-Z lower-cased, and one end a text.
+
+    ``codes`` are places in ``words``, ``starts`` the place of each text's first token.  ``pairs`` has, for
+    every token, the code of the letters around its start: the last ones of the word before and its own first.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+        coded = lists.flatten().dictionary_encode()
+        codes, words = np.asarray(coded.indices), coded.dictionary
+        full = codes != pc.index(words, "").as_py()  # outer white space leaves empty words
+        offsets = np.asarray(lists.offsets)
+        starts = np.concatenate([[0], np.cumsum(full)])[offsets - offsets[0]]
+        self.codes = np.insert(codes[full], starts[1:], len(words))
+        self.words = pa.concat_arrays([words, pa.array([END])])
+        self.starts = starts[:-1] + np.arange(len(texts))
+        heads = pc.utf8_slice_codeunits(pc.binary_join_element_wise(words, " ", ""), 0, HEAD)
+        self.heads = pa.concat_arrays([heads, pa.array([END])]).dictionary_encode()
+        self.tails = pa.concat_arrays([pc.utf8_slice_codeunits(words, -TAIL), pa.array([""])]).dictionary_encode()
+        before = np.roll(np.asarray(self.tails.indices)[self.codes], 1).astype(np.int64)
+        before[self.starts] = self.tails.indices[-1].as_py()  # no word stands before the first
+        self.pairs = before * len(self.heads.dictionary) + np.asarray(self.heads.indices)[self.codes]
+
+    def around(self, pairs: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The letters before and after a word's start, of each code in ``pairs``."""
+        tails, heads = np.divmod(np.asarray(pairs), len(self.heads.dictionary))
+        return self.tails.dictionary.take(pa.array(tails)), self.heads.dictionary.take(pa.array(heads))
+
+
+def slices(batch: pa.Array) -> Iterator[pa.Array]:
+    return (batch.slice(start, SLICE_ROWS) for start in range(0, len(batch), SLICE_ROWS))
 
 
 def head_steps(tail: str, head: str) -> list[tuple[str, str]]:
@@ -63,27 +99,15 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, heads, known = Counter(), Counter(), {}
-
-        def rows() -> pa.RecordBatch:
-            names = pa.array(tokens.keys(), pa.binary()).cast(pa.string())
-            return pa.record_batch([
-                pa.array([None] * len(tokens) + [h[0] for h in heads], pa.string()),
-                pa.concat_arrays([names, pa.array([h[1] for h in heads], pa.string())]),
-                pa.array([*tokens.values(), *heads.values()], pa.int64())], ["tail", "token", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = [*(text.as_py() or "").encode().lower().split(), END.encode()]
-                tokens.update(words)
-                for word in set(words).difference(known):
-                    known[word] = ends(word.decode())
-                found = [known[word] for word in words]
-                heads.update(zip(["", *(tail for _, tail in found)], [head for head, _ in found]))
-            if len(tokens) > 1_000_000:
-                yield rows()
-                tokens.clear(), heads.clear(), known.clear()
-        yield rows()
+        for texts in (part for batch in batches for part in slices(batch.column(0))):
+            tokens = Tokens(texts)
+            n = np.bincount(tokens.codes, minlength=len(tokens.words))
+            words = tokens.words.filter(pa.array(n > 0))
+            pairs = pa.array(tokens.pairs).value_counts()
+            tails, heads = tokens.around(pairs.field(0))
+            yield pa.record_batch([
+                pa.concat_arrays([pa.nulls(len(words), pa.string()), tails]), pa.concat_arrays([words, heads]),
+                pa.concat_arrays([pa.array(n[n > 0]), pairs.field(1)])], ["tail", "token", "n"])
 
     return texts.mapInArrow(counted, "tail string, token string, n long").groupBy("tail", "token").agg(F.sum("n").alias("n"))
 
@@ -92,13 +116,20 @@ def _letter_counts(counts: DataFrame) -> DataFrame:
     """(context, letter, n) for the contexts of every length that occur."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([s[0] for s in found], pa.string()), pa.array([s[1] for s in found], pa.string()),
+                                    pa.array(found.values(), pa.int64())], ["context", "letter", "n"])
+
         for batch in batches:
-            found: Counter = Counter()
             for tail, token, n in zip(*(c.to_pylist() for c in batch.columns)):
                 for step in rest_steps(token) if tail is None else head_steps(tail, token):
                     found[step] += n
-            yield pa.record_batch([pa.array([s[0] for s in found], pa.string()), pa.array([s[1] for s in found], pa.string()),
-                                   pa.array(found.values(), pa.int64())], ["context", "letter", "n"])
+            if len(found) > CACHE_ENTRIES:
+                yield rows()
+                found.clear()
+        yield rows()
 
     longest = counts.select("tail", "token", "n").mapInArrow(counted, "context string, letter string, n long").groupBy(
         "context", "letter").agg(F.sum("n").alias("n"))
@@ -159,12 +190,11 @@ def chance(known: dict[str, float], context: str, letter: str) -> float:
 
 
 class SuffixTree:
-    """Scores words with the result of ``log_chances``."""
+    """Scores letters with the result of ``log_chances``."""
 
     def __init__(self, known: dict[str, float]) -> None:
         self.known = known
         self.steps: dict[str, float] = {}
-        self.heads: dict[str, float] = {}
 
     def sum(self, steps: list[tuple[str, str]]) -> float:
         """log10 probability of the letters of ``steps``."""
@@ -178,47 +208,59 @@ class SuffixTree:
             total += value
         return total
 
-    def head(self, tail: str, head: str) -> float:
-        """log10 probability of a word's first letters after the end of the word before; remembered."""
-        if len(self.heads) >= CACHE_ENTRIES:
-            self.heads.clear()
-        found = self.heads[tail + head] = self.sum(head_steps(tail, head[1:]))
-        return found
-
-
-def _first_scores(text: Column, tree, frequent) -> Column:
+    def starts(self, tokens: Tokens) -> np.ndarray:
+        """log10 probability of each token's first letters after the last ones of the token before."""
+        pairs = pa.array(tokens.pairs).dictionary_encode()
+        tails, heads = (side.to_pylist() for side in tokens.around(pairs.dictionary))
+        found = np.fromiter((self.sum(head_steps(tail, head)) for tail, head in zip(tails, heads)), float, len(tails))
+        return found[np.asarray(pairs.indices)]
+
+    def rests(self, tokens: Tokens, n: np.ndarray, heads: pa.Table) -> np.ndarray:
+        """log10 probability of what follows the first letters of each distinct word; ``n``: its frequent count."""
+        spelled = np.fromiter((self.sum(rest_steps(word)) for word in tokens.words.to_pylist()), float, len(n))
+        total, counted, kinds = (looked_up(tokens.heads.dictionary, heads, "head", name)[np.asarray(tokens.heads.indices)]
+                                 for name in ("total", "counted", "kinds"))
+        # Rare words, and one more for every frequent word, are the weight of the letters.
+        weight = np.where(kinds > 0, total - counted + kinds, 1.0)
+        with np.errstate(divide="ignore"):
+            mixed = np.logaddexp(np.log(n), np.log(weight) + np.log(10) * spelled)
+        return (mixed - np.log(np.where(kinds > 0, total + kinds, 1.0))) / np.log(10)
+
+
+def looked_up(keys: pa.Array, table: pa.Table, key: str, value: str) -> np.ndarray:
+    """The ``value`` of each of ``keys`` in a table of distinct keys; 0 if absent."""
+    column = lambda name: pa.concat_arrays([*table.column(name).chunks, pa.nulls(0, table.schema.field(name).type)])
+    found = column(value).take(pc.index_in(keys, column(key)))
+    return np.asarray(pc.fill_null(found, 0)).astype(float)
+
+
+def _first_scores(text: Column, tree, frequent, heads) -> Column:
     """Per text: its tokens, its score, the yardstick's part of frequent tokens, and hashes of the others."""
 
+    def parts(texts: pa.Array, model: SuffixTree) -> pa.StructArray:
+        tokens = Tokens(texts)
+        n = looked_up(tokens.words, frequent.value, "token", "n")
+        score = model.starts(tokens) + model.rests(tokens, n, heads.value)[tokens.codes]
+        log_counts = np.log10(n + BASE_COUNT)
+        rare = n == 0
+        hashes = np.zeros(len(n), np.uint64)
+        hashes[rare] = [xxhash.xxh64_intdigest(word, 42) for word in tokens.words.filter(pa.array(rare)).to_pylist()]
+        others = rare[tokens.codes]
+        each = lambda values: np.add.reduceat(values, tokens.starts)
+        n_others = each(others.astype(np.int64))
+        n_tokens = np.diff(tokens.starts, append=len(tokens.codes))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_others)]), pa.int32()),
+                                         pa.array(hashes[tokens.codes[others]].view(np.int64)))
+        return pa.StructArray.from_arrays(
+            [pa.array(n_tokens), pa.array(n_tokens - n_others), pa.array(each(score)),
+             pa.array(each(np.where(others, 0.0, log_counts[tokens.codes]))), lists],
+            ["n_tokens", "n_frequent", "score", "base", "others"])
+
     @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,score:double,base:double,others:array<bigint>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SuffixTree(tree.value)
-        common = {token.encode(): (log10(n + BASE_COUNT), model.sum(rest_steps(token)), f"^{ends(token)[0]}", ends(token)[1])
-                  for token, n in frequent.value.items()}
         for texts in batches:
-            rows, hashes, sizes = [], [], [0]
-            for text in texts:
-                tokens = [*(text.as_py() or "").encode().lower().split(), END.encode()]
-                score = base = 0.0
-                before, tail = len(hashes), ""
-                for token in tokens:
-                    if known := common.get(token):
-                        log_count, rest, head, last = known
-                        base += log_count
-                    else:
-                        word = token.decode()
-                        head, last = ends(word)
-                        head = f"^{head}"
-                        rest = model.sum(rest_steps(word))
-                        hashes.append(xxhash.xxh64_intdigest(token, 42))
-                    start = model.heads.get(tail + head)
-                    score += rest + (model.head(tail, head) if start is None else start)
-                    tail = last
-                sizes.append(len(hashes))
-                rows.append((len(tokens), len(tokens) - len(hashes) + before, score, base))
-            others = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64)))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.StructArray.from_arrays([*(pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)), others],
-                                             ["n_tokens", "n_frequent", "score", "base", "others"])
+            yield pa.concat_arrays([parts(part, model) for part in slices(texts)])
 
     return scored(text)
 
@@ -236,7 +278,11 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str
     tokens = counts.where("tail IS NULL")
     total, kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     limit = total * FREQUENT_SHARE
-    frequent = context.broadcast({r.token: r.n for r in tokens.where(F.col("n") > limit).toLocalIterator()})
+    frequent = context.broadcast(tokens.where(F.col("n") > limit).select("token", "n").toArrow())
+    often = F.when(F.col("n") > limit, F.col("n"))
+    head = F.when(F.col("token") == END, END).otherwise(F.left(F.concat("token", F.lit(" ")), F.lit(HEAD)))
+    heads = context.broadcast(tokens.groupBy(head.alias("head")).agg(
+        F.sum("n").alias("total"), F.sum(often).alias("counted"), F.count(often).alias("kinds")).where("kinds > 0").toArrow())
     states: dict[str, dict[str, int]] = {}
     for row in grow_tree(counts).toLocalIterator():
         states.setdefault(row.context, {})[row.letter] = row.n
@@ -244,7 +290,7 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str
     del states  # the executors' copy is enough
     first = staged(df.select(
         F.col(doc_id).alias("doc_id"), chosen.alias("training"), F.monotonically_increasing_id().alias("uid"),
-        _first_scores(F.col(text), tree, frequent).alias("s")).select("doc_id", "training", "uid", "s.*"), "first-scores")
+        _first_scores(F.col(text), tree, frequent, heads).alias("s")).select("doc_id", "training", "uid", "s.*"), "first-scores")
     rare = tokens.where(F.col("n") <= limit).select(F.xxhash64("token").alias("token"), "n")
     others = first.select("uid", F.explode("others").alias("token")).join(rare, "token", "left").groupBy("uid").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + BASE_COUNT)).alias("other_base"), F.count("n").alias("other_known"))
