@@ -41,7 +41,7 @@ FREQUENT_SHARE = 2e-7
 MAX_TREE_ENTRIES = 1_500_000
 CACHE_ENTRIES = 500_000
 #: Texts whose tokens are in memory at the same time.
-SLICE_ROWS = 4096
+SLICE_ROWS = 2048
 BASE_COUNT = 0.1
 
 
@@ -190,34 +190,53 @@ def chance(known: dict[str, float], context: str, letter: str) -> float:
 
 
 class SuffixTree:
-    """Scores letters with the result of ``log_chances``."""
+    """Scores letters with the result of ``log_chances``; remembers steps between batches."""
 
     def __init__(self, known: dict[str, float]) -> None:
         self.known = known
-        self.steps: dict[str, float] = {}
-
-    def sum(self, steps: list[tuple[str, str]]) -> float:
-        """log10 probability of the letters of ``steps``."""
-        remembered, total = self.steps, 0.0
-        for context, letter in steps:
-            value = remembered.get(context + letter)
-            if value is None:
-                if len(remembered) >= CACHE_ENTRIES:
-                    remembered.clear()
-                value = remembered[context + letter] = chance(self.known, context, letter)
-            total += value
-        return total
+        self.remembered: dict[str, float] = {}
+
+    def step(self, step: str) -> float:
+        """log10 probability of the last letter of ``step`` after the others."""
+        found = self.known.get(step)
+        if found is None:
+            found = self.remembered.get(step)
+        if found is None:  # the context is no state, or has not seen the letter
+            found = self.known.get(step[:-1] + OTHER, 0.0) + (self.step(step[1:]) if len(step) > 1 else 0.0)
+            if len(self.remembered) < CACHE_ENTRIES:
+                self.remembered[step] = found
+        return found
+
+    def spelled(self, words: list[str]) -> np.ndarray:
+        """log10 probability of the letters in the ``rest_steps`` of each word; equal steps are scored once."""
+        joined = "".join([f"^{word} " for word in words])
+        letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        word = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = np.flatnonzero(place > HEAD)
+        place = place[at]
+        keys = np.zeros(len(at), np.uint64)
+        for back in range(DEPTH + 1):  # a 64-bit hash of the letter and those before it in the word
+            keys = keys * np.uint64(0x9E3779B97F4A7C15) + np.where(place >= back, letters[at - np.minimum(place, back)], 0)
+        keys = pa.array(keys).dictionary_encode()
+        codes = np.asarray(keys.indices)
+        example = np.zeros(len(keys.dictionary), np.int64)
+        example[codes] = np.arange(len(at))
+        ends, before = at[example], np.minimum(place[example], DEPTH)
+        chances = np.fromiter((self.step(joined[end - n:end + 1]) for end, n in zip(ends.tolist(), before.tolist())), float, len(ends))
+        return np.bincount(word[at], chances[codes], len(words))
 
     def starts(self, tokens: Tokens) -> np.ndarray:
         """log10 probability of each token's first letters after the last ones of the token before."""
         pairs = pa.array(tokens.pairs).dictionary_encode()
-        tails, heads = (side.to_pylist() for side in tokens.around(pairs.dictionary))
-        found = np.fromiter((self.sum(head_steps(tail, head)) for tail, head in zip(tails, heads)), float, len(tails))
-        return found[np.asarray(pairs.indices)]
+        around = list(zip(*(side.to_pylist() for side in tokens.around(pairs.dictionary))))
+        found = [sum(self.step(context + letter) for context, letter in head_steps(*pair)) for pair in around]
+        return np.array(found, float)[np.asarray(pairs.indices)]
 
     def rests(self, tokens: Tokens, n: np.ndarray, heads: pa.Table) -> np.ndarray:
         """log10 probability of what follows the first letters of each distinct word; ``n``: its frequent count."""
-        spelled = np.fromiter((self.sum(rest_steps(word)) for word in tokens.words.to_pylist()), float, len(n))
+        spelled = self.spelled(tokens.words.to_pylist())
         total, counted, kinds = (looked_up(tokens.heads.dictionary, heads, "head", name)[np.asarray(tokens.heads.indices)]
                                  for name in ("total", "counted", "kinds"))
         # Rare words, and one more for every frequent word, are the weight of the letters.
@@ -258,9 +277,8 @@ def _first_scores(text: Column, tree, frequent, heads) -> Column:
 
     @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,score:double,base:double,others:array<bigint>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = SuffixTree(tree.value)
         for texts in batches:
-            yield pa.concat_arrays([parts(part, model) for part in slices(texts)])
+            yield pa.concat_arrays([parts(part, tree.value) for part in slices(texts)])
 
     return scored(text)
 
@@ -286,7 +304,7 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str
     states: dict[str, dict[str, int]] = {}
     for row in grow_tree(counts).toLocalIterator():
         states.setdefault(row.context, {})[row.letter] = row.n
-    tree = context.broadcast(log_chances(states))
+    tree = context.broadcast(SuffixTree(log_chances(states)))
     del states  # the executors' copy is enough
     first = staged(df.select(
         F.col(doc_id).alias("doc_id"), chosen.alias("training"), F.monotonically_increasing_id().alias("uid"),
