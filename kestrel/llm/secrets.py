@@ -112,15 +112,16 @@ def layers_in(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Finds in the text itself, and in all layers together, sorted by start and kind."""
     base = sorted(scan(text))
-    found, seen = set(base), {text}
+    found, seen = set(base), {(text, (0, len(text)))}
     todo = deque([(text, lambda start, end: (start, end))])
     while todo:
         layer, origin = todo.popleft()
         for inner, back in layers_in(layer):
-            if inner in seen:  # a layer that decodes to an earlier one would never end
-                continue
-            seen.add(inner)
             to_text = lambda start, end, back=back, origin=origin: origin(*back(start, end))
+            place = inner, to_text(0, len(inner))
+            if place in seen:  # a layer that decodes to an earlier one would never end
+                continue
+            seen.add(place)
             for start, kind, end in scan(inner):
                 start, end = to_text(start, end)
                 found.add((start, kind, end))

@@ -148,6 +148,14 @@ def test_secrets_in_nested_layers_map_to_the_text(docs, odd_rows):
     assert len(rows) == len(odd_rows) and all(r.s.spans == "" for r in rows)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    """The credential is made up for the test."""
+    packed = base64.b64encode(b"secret=made-up-1").decode()
+    text = f"first {packed} again {packed} and %20 {packed}"
+    places = [i for i in range(len(text)) if text.startswith(packed, i)]
+    assert secrets.find_secrets(text) == ([], [(i, 0, i + len(packed)) for i in places])
+
+
 def test_toxicity_on_held_out_texts(spark, docs, odd_rows):
     """Made-up labels: toxic texts hold words from a short list of invented insults."""
     rng = np.random.default_rng(4)
