@@ -1,8 +1,8 @@
 """Finds secrets in texts, also under layers of encoding.
 
-A worklist starts with the text.  Every layer taken from it is scanned, and what can be decoded in it (URL
-and Unicode escapes, base64, compressed data) joins the list as a new layer, until nothing new turns up.
-Finds in decoded layers are reported at the characters of the original text that they come from.
+The text is scanned, and so is every layer that can be decoded in it (URL and Unicode escapes, base64, also
+wrapped over several lines, compressed data), and in these layers, until nothing new turns up.  Finds in
+decoded layers are reported at the characters of the original text that they come from.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +33,14 @@ KINDS = [
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Characters that one compressed layer may unfold to; protects tasks from decompression bombs.
-MAX_UNFOLDED = 16_000_000
+#: Runs of base64 characters with single line breaks between them.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
+LEAST_BASE64 = 16
+CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
+#: Compressed layers are scanned in pieces of about so many characters, which share at least so many.
+PIECE, OVERLAP = 8_000_000, 100_000
+#: Bytes decompressed at once; few, because they can unfold to many thousand times as much.
+COMPRESSED_STEP = 512
 
 Span = tuple[int, int]
 
@@ -77,20 +85,89 @@ def _unescaped(text: str, pattern: re.Pattern, decode: Callable[[str], str]) ->
     return "".join(parts), back
 
 
-def _unpacked(data: bytes) -> str | None:
-    """Printable text in decoded data, decompressed if need be."""
-    unfold = None
+def _decompressor(data: bytes):
     if data[:2] == b"\x1f\x8b":
-        unfold = zlib.decompressobj(31)
-    elif data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
-        unfold = zlib.decompressobj()
-    elif data[:3] == b"BZh":
-        unfold = bz2.BZ2Decompressor()
+        return zlib.decompressobj(31)
+    if data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
+        return zlib.decompressobj()
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+
+
+def _unfolded(data: bytes) -> Iterator[str]:
+    """The text of compressed data up to its end or first damage, in overlapping pieces of bounded size.
+
+    A run of base64 characters that is open at the end of a piece is whole in the next one, up to PIECE characters.
+    """
+    decode = codecs.getincrementaldecoder("utf-8")("replace").decode
+    parts, fresh = [], 0
+    while unfold := _decompressor(data):
+        at = 0
+        try:
+            while at < len(data) and not unfold.eof:
+                parts.append(decode(unfold.decompress(data[at:at + COMPRESSED_STEP])))
+                at += COMPRESSED_STEP
+                fresh += len(parts[-1])
+                if fresh >= PIECE:
+                    text = "".join(parts)
+                    yield text
+                    closed = len(text.rstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n"))
+                    parts, fresh = [text[max(len(text) - PIECE, min(len(text) - OVERLAP, closed), 0):]], 0
+        except (zlib.error, OSError):
+            break
+        data = unfold.unused_data + data[at:]  # compressed files may follow each other
+    if fresh:
+        yield "".join(parts)
+
+
+def _unpacked(run: str) -> Iterator[str]:
+    """Text in a run of base64 characters, decompressed if need be."""
+    run = run.rstrip("=")
     try:
-        text = (unfold.decompress(data, MAX_UNFOLDED) if unfold else data).decode()
-    except (zlib.error, OSError, EOFError, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
+    except binascii.Error:
+        return
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        text = ""
+    if text and not CONTROL.search(text):
+        yield text
+    else:
+        yield from _unfolded(data)
+
+
+def _joined_runs(widths: list[int]) -> Iterator[list[tuple[int, int]]]:
+    """Which runs on successive lines can be one wrapped text: (first, last) by choice, the longest first.
+
+    Its lines are equally long.  The last can be shorter, and the first too if other text stands before it; both
+    can also be ordinary words beside it.  All runs together are tried for texts wrapped in another way.
+    """
+    last, at = len(widths) - 1, 0
+    tried = set()
+    for width, group in groupby(widths):
+        end = at + sum(1 for _ in group) - 1
+        ends = [end + 1, end] if end < last and widths[end + 1] < width else [end]
+        for start in ([0, 1] if at == 1 else [at]):
+            tried.add((start, ends[0]))
+            yield [(start, e) for e in ends if e > start]
+        at = end + 1
+    if (0, last) not in tried:
+        yield [(0, last)]
+
+
+def _wrapped_layers(text: str) -> Iterator[tuple[str, Span]]:
+    """Text in base64 that line breaks cut, and its span."""
+    for match in WRAPPED.finditer(text):
+        runs = [(match.start() + m.start(), match.start() + m.end()) for m in re.finditer(r"[^\r\n]+", match[0])]
+        for choice in _joined_runs([end - start for start, end in runs]):
+            for first, last in choice:
+                found = False
+                if sum(end - start for start, end in runs[first:last + 1]) >= LEAST_BASE64:
+                    for inner in _unpacked("".join(text[start:end] for start, end in runs[first:last + 1])):
+                        found = True
+                        yield inner, (runs[first][0], runs[last][1])
+                if found:
+                    break
 
 
 def layers_in(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
@@ -100,32 +177,35 @@ def layers_in(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
     if "\\u" in text and (found := _unescaped(text, UNICODE, _from_unicode)):
         yield found
     for match in BASE64.finditer(text):
-        run = match[0].rstrip("=")
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        if inner := _unpacked(data):
+        for inner in _unpacked(match[0]):
             yield inner, lambda start, end, span=match.span(): span
+    if "\n" in text:
+        for inner, span in _wrapped_layers(text):
+            yield inner, lambda start, end, span=span: span
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Finds in the text itself, and in all layers together, sorted by start and kind."""
     base = sorted(scan(text))
-    found, seen = set(base), {(text, (0, len(text)))}
-    todo = deque([(text, lambda start, end: (start, end))])
+    digest = lambda layer: blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    found, seen = set(base), {(digest(text), (0, len(text)))}
+    # Layers are taken one at a time, each with all that is in it, so few are in memory together.
+    todo = [(layers_in(text), lambda start, end: (start, end))]
     while todo:
-        layer, origin = todo.popleft()
-        for inner, back in layers_in(layer):
-            to_text = lambda start, end, back=back, origin=origin: origin(*back(start, end))
-            place = inner, to_text(0, len(inner))
-            if place in seen:  # a layer that decodes to an earlier one would never end
-                continue
-            seen.add(place)
-            for start, kind, end in scan(inner):
-                start, end = to_text(start, end)
-                found.add((start, kind, end))
-            todo.append((inner, to_text))
+        layers, origin = todo[-1]
+        inner, back = next(layers, (None, None))
+        if inner is None:
+            todo.pop()
+            continue
+        to_text = lambda start, end, back=back, origin=origin: origin(*back(start, end))
+        place = digest(inner), to_text(0, len(inner))
+        if place in seen:  # a layer that decodes to an earlier one would never end
+            continue
+        seen.add(place)
+        for start, kind, end in scan(inner):
+            start, end = to_text(start, end)
+            found.add((start, kind, end))
+        todo.append((layers_in(inner), to_text))
     return base, sorted(found)
 
 

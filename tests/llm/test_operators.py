@@ -156,6 +156,24 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.find_secrets(text) == ([], [(i, 0, i + len(packed)) for i in places])
 
 
+def test_wrapped_and_large_encoded_layers_are_scanned_to_their_end():
+    """The credentials are made up for the test."""
+    spans = lambda text: [(text[a:b], kind) for a, kind, b in secrets.find_secrets(text)[1]]
+    inner = "\n".join(f"line {i * 7919 % 1009}" for i in range(60)) + " secret=made-up-1"
+    for data in (inner.encode(), gzip.compress(inner.encode())):
+        for after in ("\nRegards\nJo", "\n\nRegards", " ends"):
+            wrapped = base64.encodebytes(data).decode().strip()
+            assert (wrapped, 0) in spans(f"attached\n{wrapped}{after}")
+            assert (wrapped, 0) in spans(f"data: {wrapped}{after}")
+    short = base64.b64encode(b"secret=made-up-2").decode()
+    assert spans(f"{short[:11]}\r\n{short[11:]}") == [(f"{short[:11]}\r\n{short[11:]}", 0)]
+    for odd in ("a\u00a0b secret=made-up-3", "x secret=made-up-3"):
+        packed = base64.b64encode(odd.encode()).decode()
+        assert spans(packed) == [(packed, 0)]
+    large = base64.b64encode(gzip.compress(b"many words " * 2_000_000 + b"secret=made-up-4")).decode()
+    assert spans(large) == [(large, 0)]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, odd_rows):
     """Made-up labels: toxic texts hold words from a short list of invented insults."""
     rng = np.random.default_rng(4)
