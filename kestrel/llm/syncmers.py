@@ -25,9 +25,9 @@ KNOTS = 64
 def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``: the sorted least anchor hashes of each text, 32 bits each.
 
-    A text of one to four words has one anchor, all of it.  NULL, empty and blank texts have none.
+    A text without such a run, as short ones are, has one anchor, all of it.  NULL, empty and blank texts have none.
     """
-    words, pairs = hidden(df, f"{name}_words", f"{name}_pairs")
+    words, pairs, found = hidden(df, f"{name}_words", f"{name}_pairs", f"{name}_found")
     after = lambda array, i: F.get(F.col(array), i)
     hashed = F.transform(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD_PATTERN), F.lit(0)),
                          lambda word: F.xxhash64(word))
@@ -36,11 +36,11 @@ def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
     runs = F.transform(F.slice(F.col(pairs), F.lit(1), F.greatest(n_runs, F.lit(0))), lambda first, i: F.when(
         F.least(first, after(pairs, i + 3)) <= F.least(after(pairs, i + 1), after(pairs, i + 2)),
         F.xxhash64(first, after(pairs, i + 2), after(pairs, i + 3)).bitwiseAND(F.lit(0xFFFFFFFF))))
-    short = F.when(F.size(words) > 0, F.array(F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)))).otherwise(
+    whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)))).otherwise(
         F.array().cast("array<bigint>"))
     least = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, SKETCH)
-    return df.withColumn(words, hashed).withColumn(pairs, joined).withColumn(
-        name, F.when(n_runs > 0, least).otherwise(short)).drop(words, pairs)
+    return df.withColumn(words, hashed).withColumn(pairs, joined).withColumn(found, least).withColumn(
+        name, F.when(F.size(found) > 0, F.col(found)).otherwise(whole)).drop(words, pairs, found)
 
 
 def likeness(a: str, b: str) -> Column:

@@ -63,6 +63,12 @@ def test_anchors_find_the_same_passage_anywhere(docs, odd_rows):
     assert syncmers.with_next(docs(rows).limit(0), "doc_id", ["text"]).collect() == []
 
 
+def test_different_short_texts_have_different_anchors(docs):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(1 + i % 8))) for i in range(80)]
+    got = [tuple(r.anchors) for r in syncmers.with_anchors(docs(rows), "text", "anchors").collect()]
+    assert all(got) and len(set(got)) == len(rows)
+
+
 def test_shards_are_even_and_numbered(docs, odd_rows):
     rows = [(i, f"text {i} " * (i % 50)) for i in range(1500)] + [(2000 + i, "a copy of one text") for i in range(700)]
     shards = defaultdict(list)
