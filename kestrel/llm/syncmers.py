@@ -2,7 +2,8 @@
 
 A run of five words is an anchor if the least hash among its pairs of neighbouring words belongs to the
 first or the last pair.  That depends on the run alone, so a passage has the same anchors in every document,
-whatever stands around it.  A document's fingerprint is the least hashes of its anchors.
+whatever stands around it, and equal anchors at matching positions show where two documents agree.  The least
+hashes of a document's anchors are its fingerprint, which tells how alike whole documents are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.frames import WORD_PATTERN, broadcast_if_small, documents, hidden, staged
 
-#: Words of an anchor.  Its four pairs of neighbours are written out in ``with_anchors``.
+#: Words of an anchor.  Its four pairs of neighbours are written out in ``with_placed_anchors``.
 ANCHOR_WORDS = 5
 #: Hashes in a fingerprint; a document with fewer anchors keeps them all.
 SKETCH = 64
@@ -22,8 +23,8 @@ RANGE_ROWS = 5_000
 KNOTS = 64
 
 
-def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``: the sorted least anchor hashes of each text, 32 bits each.
+def with_placed_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: all anchors of each text in order, with the position of their first word and a 32-bit hash.
 
     A text without such a run, as short ones are, has one anchor, all of it.  NULL, empty and blank texts have none.
     """
@@ -33,16 +34,26 @@ def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
                          lambda word: F.xxhash64(word))
     joined = F.transform(F.col(words), lambda word, i: F.xxhash64(word, after(words, i + 1)))
     n_runs = F.size(pairs) - ANCHOR_WORDS + 1
+    anchor = lambda position, value: F.struct(position.alias("position"), value.bitwiseAND(F.lit(0xFFFFFFFF)).alias("hash"))
     runs = F.transform(F.slice(F.col(pairs), F.lit(1), F.greatest(n_runs, F.lit(0))), lambda first, i: F.when(
         F.least(first, after(pairs, i + 3)) <= F.least(after(pairs, i + 1), after(pairs, i + 2)),
-        F.xxhash64(first, after(pairs, i + 2), after(pairs, i + 3)).bitwiseAND(F.lit(0xFFFFFFFF))))
-    whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words).bitwiseAND(F.lit(0xFFFFFFFF)))).otherwise(
-        F.array().cast("array<bigint>"))
-    least = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, SKETCH)
-    return df.withColumn(words, hashed).withColumn(pairs, joined).withColumn(found, least).withColumn(
+        anchor(i, F.xxhash64(first, after(pairs, i + 2), after(pairs, i + 3)))))
+    whole = F.when(F.size(words) > 0, F.array(anchor(F.lit(0), F.xxhash64(words)))).otherwise(
+        F.array().cast("array<struct<position:int,hash:bigint>>"))
+    return df.withColumn(words, hashed).withColumn(pairs, joined).withColumn(found, F.array_compact(runs)).withColumn(
         name, F.when(F.size(found) > 0, F.col(found)).otherwise(whole)).drop(words, pairs, found)
 
 
+def sketch(anchors: str) -> Column:
+    """The sorted least hashes of a text's anchors."""
+    return F.slice(F.sort_array(F.array_distinct(F.col(anchors)["hash"])), 1, SKETCH)
+
+
+def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``: the ``sketch`` of each text."""
+    return with_placed_anchors(df, text, name).withColumn(name, sketch(name))
+
+
 def likeness(a: str, b: str) -> Column:
     """Share of common anchors (Jaccard), from the least hashes of both; 1 if neither text has any."""
     union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
@@ -97,12 +108,14 @@ def edited(text: Column, other: Column) -> Column:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: fingerprints of its text and of an edited copy, and how alike they and the next document's are."""
+    """Per document: anchors and fingerprints of its text and of an edited copy, and how alike they and the next document's are."""
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_anchors(docs, "text", "anchors"), "doc_id", ["text", "anchors"])
-    rows = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "anchors", "next_anchors",
+    rows = with_next(with_anchors(docs, "text", "sketch"), "doc_id", ["text", "sketch"])
+    # All anchors take more room than the text, so they are taken from it again instead of being shuffled.
+    rows = with_placed_anchors(rows, "text", "anchors")
+    rows = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "anchors", "sketch", "next_sketch",
                        edited(F.col("text"), F.col("next_text")).alias("edited"))
-    return with_anchors(rows, "edited", "edited_anchors").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("anchors").alias("fingerprint"),
-        as_text("edited_anchors").alias("edited_fingerprint"), likeness("anchors", "edited_anchors").alias("near_edited"),
-        likeness("anchors", "next_anchors").alias("near_next"))
+    return with_placed_anchors(rows, "edited", "edited_anchors").withColumn("edited_sketch", sketch("edited_anchors")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("sketch").alias("fingerprint"),
+        as_text("edited_sketch").alias("edited_fingerprint"), likeness("sketch", "edited_sketch").alias("near_edited"),
+        likeness("sketch", "next_sketch").alias("near_next"), "anchors", "edited_anchors")

@@ -63,6 +63,15 @@ def test_anchors_find_the_same_passage_anywhere(docs, odd_rows):
     assert syncmers.with_next(docs(rows).limit(0), "doc_id", ["text"]).collect() == []
 
 
+def test_anchors_place_a_short_passage_in_long_texts(docs):
+    fill = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, f"{fill('a', 9000)} {fill('p', 50)} {fill('b', 5000)}"), (2, f"{fill('c', 700)} {fill('p', 50)} {fill('d', 9000)}")]
+    got = syncmers.with_placed_anchors(docs(rows), "text", "anchors").orderBy("doc_id").collect()
+    one, two = ({a.hash: a.position for a in r.anchors} for r in got)
+    shared = [(one[h], two[h]) for h in one.keys() & two.keys() if 9000 <= one[h] < 9050]
+    assert len(shared) > 10 and all(a - 9000 == b - 700 for a, b in shared)
+
+
 def test_different_short_texts_have_different_anchors(docs):
     rows = [(i, " ".join(f"w{i}x{j}" for j in range(1 + i % 8))) for i in range(80)]
     got = [tuple(r.anchors) for r in syncmers.with_anchors(docs(rows), "text", "anchors").collect()]
