@@ -36,7 +36,7 @@ def load_people(spark: SparkSession, folder: str, output: str, view: str = VIEW)
     under ``status=valid`` and invalid lines, unchanged, under ``status=quarantine``.  The view
     reads the valid part back, so SQL text and the DataFrame API see the same stored rows.
     """
-    checked = with_validity(read_table(spark, folder, TABLE))
+    checked = with_validity(read_table(spark, folder, TABLE), ["name", "age"])
     v = F.col("_v")
     rows = checked.select(
         F.when(F.col("_valid"), "valid").otherwise("quarantine").alias("status"),
@@ -65,6 +65,23 @@ FROM person_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 """
 
 
+def people_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """People per ten-year age band, from SQL over the people view; ages outside 0 to 129 are 'unusable'."""
+    people_json_load(spark, folder)
+    return spark.sql(f"""
+        SELECT CASE WHEN age BETWEEN 0 AND 129 THEN concat(age div 10 * 10, '-', age div 10 * 10 + 9)
+                    ELSE 'unusable' END AS band, count(*) AS people
+        FROM {VIEW} GROUP BY 1""")
+
+
+PEOPLE_BY_AGE_BAND_SQL = f"""
+WITH people AS ({PEOPLE_SQL})
+SELECT CASE WHEN age BETWEEN 0 AND 129 THEN (age // 10 * 10) || '-' || (age // 10 * 10 + 9) ELSE 'unusable' END AS band,
+       count(*) AS people
+FROM people GROUP BY ALL
+"""
+
+
 def typed_records(spark: SparkSession, folder: str, record_type=Person) -> DataFrame:
     """Valid lines as records of a declared type (a dataclass): one column per field, typed."""
     schema = schema_of(record_type)

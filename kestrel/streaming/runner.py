@@ -32,23 +32,29 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
 
 
 def run(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
-        transform: Callable[[DataFrame, int], DataFrame] | None = None,
-        available_now: bool = True, processing_time: str | None = None,
-        name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        transform: Callable[[DataFrame, int], DataFrame] | None = None, **settings) -> StreamingQuery:
     """Starts ``stream`` into the idempotent batch sink and waits until the input is drained.
 
     An empty, schema-only batch -1 is written first, so the sink reads back as an empty table with
-    the right columns even when no batch ever produced a row.  ``state_partitions`` fixes the
+    the right columns even when no batch ever produced a row.  ``settings`` are those of ``run_batches``.
+    """
+    write = batch_writer(sink, transform)
+    write(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    return run_batches(stream, write, checkpoint, output_mode, **settings)
+
+
+def run_batches(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append", available_now: bool = True, processing_time: str | None = None,
+                name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Hands every micro-batch with its number to ``each`` and waits until the input is drained.
+
+    ``each`` may get a batch again after a failure.  ``state_partitions`` fixes the
     number of partitions of the query's stateful operators; it applies only while the query
     starts (the session's setting is restored), and a restarted query keeps the number stored in
     its checkpoint.
     """
     spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema)
-    batch_writer(sink, transform)(empty, -1)
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(sink, transform)))
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
         writer = writer.queryName(name)
     if processing_time:

@@ -13,16 +13,17 @@ drop a window once the watermark passes its end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions.numbers import strict_int
 from kestrel.functions.text import tokens
+from kestrel.streaming.store import StoredTable
 
 LATENESS = "3 minutes"
 
@@ -54,6 +55,16 @@ def window_counts(parsed: DataFrame, size: str, slide: str | None = None) -> Dat
             .select(F.col("w.start").alias("window_start"), "key", "n_lines"))
 
 
+def sliding_counts(parsed: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
+    """Lines per key per sliding window of one batch; ``size`` is a multiple of ``slide``.
+
+    Lines are counted per ``slide`` first, and only those counts are copied into the windows.
+    """
+    panes = parsed.groupBy(F.window("arrival_ts", slide).alias("pane"), "key").agg(F.count(F.lit(1)).alias("n"))
+    return (panes.groupBy(F.window("pane.start", size, slide).alias("w"), "key").agg(F.sum("n").alias("n_lines"))
+            .select(F.col("w.start").alias("window_start"), "key", "n_lines"))
+
+
 def window_partials(parsed: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
     """Each one-second batch's per-key count listed inside every window containing it, unmerged."""
     return (parsed.groupBy(F.window("arrival_ts", size, slide).alias("w"),
@@ -84,84 +95,97 @@ def running_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def allow_list_flags(parsed: DataFrame, first: tuple[int, int] = (1, 5),
-                     later: tuple[int, int] = (6, 15)) -> DataFrame:
-    """Parsed lines with their second and whether n is on the first or the later allow-list."""
-    return parsed.select(
-        "arrival_ts", "key", "n", F.date_trunc("second", "arrival_ts").alias("second"),
-        F.coalesce(F.col("n").between(*first), F.lit(False)).alias("in_first"),
-        F.coalesce(F.col("n").between(*later), F.lit(False)).alias("in_later"))
+KEPT = "arrival_ts timestamp, key string, n int"
+#: The part of the allowed lines' table that holds what the first second may still need.
+ASIDE = "aside"
 
 
-def apply_allow_lists(flagged: DataFrame) -> DataFrame:
-    """Lines of the first one-second batch (the earliest second) checked against the first list,
-    all later lines against the later list."""
-    first = flagged.agg(F.min("second")).first()[0]
-    keep = F.when(F.col("second") == F.lit(first), F.col("in_first")).otherwise(F.col("in_later"))
-    return flagged.where(keep).select("arrival_ts", "key", "n")
+def allow_list_updater(table: StoredTable, first: tuple[int, int] = (1, 5),
+                       later: tuple[int, int] = (6, 15)) -> Callable[[DataFrame, int], None]:
+    """Keeps the allowed lines of a parsed feed in ``table`` (columns KEPT), as a function for each batch.
 
+    Lines of the feed's first second must have ``n`` on the ``first`` list, all others on the ``later`` one.
+    When a batch brings an older second, that one becomes the first: what was kept of the former first second
+    is taken back, and its lines are checked against the later list.  The first second's lines are put aside
+    for that; ``allowed_lines`` reads the table without them.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.batch:
+            return
+        second = F.unix_seconds(F.date_trunc("second", "arrival_ts"))
+        oldest = batch.agg(F.min(second)).first()[0]
+        if oldest is None:
+            return
+        known = table.note if table.note is not None else oldest
+        start = min(known, oldest)
+        on_first, on_later = F.col("n").between(*first), F.col("n").between(*later)
+        earlier = table.read([ASIDE])
+        early = batch.where((second == start) & (on_first | on_later))
+        kept = batch.where((second > start) & on_later)
+        if start < known:
+            kept = kept.unionByName(earlier.where(on_later))
+        else:
+            early = early.unionByName(earlier)
+        names = [ASIDE, "first"]
+        rows = kept.withColumn("part", F.lit(f"batch-{batch_id}")).unionByName(
+            early.withColumn("part", F.explode(F.when(on_first, F.array(*map(F.lit, names))).otherwise(F.array(F.lit(ASIDE))))))
+        table.replace(batch_id, rows, names, note=start)
+    return update
+
+
+def allowed_lines(table: StoredTable) -> DataFrame:
+    """The lines that the lists allow, of all batches so far."""
+    return table.read(n for n in table.parts if n != ASIDE)
+
+
+#: A key's lines are kept in spans of so many microseconds, so a busy key is spread over tasks.
+SPAN_US = 60_000_000
+PLACED = "key string, span long, us long, position long"
+SPAN_LINES = "us array<long>, lines array<string>"
+
+
+def _place(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Puts a batch's lines in their places within one key's span, and gives out every place that changed.
 
-TOTAL_STATE = T.StructType([
-    T.StructField("total", T.LongType()),
-    T.StructField("us", T.ArrayType(T.LongType())),
-    T.StructField("lines", T.ArrayType(T.StringType())),
-])
-TOTAL_OUT = T.StructType([
-    T.StructField("us", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("total", T.LongType()),
-])
+    Times are epoch microseconds: pandas would show them in the session's time zone."""
+    known = sorted(zip(*state.get)) if state.exists else []
+    fresh = sorted(row for b in batches for row in zip(b["us"].tolist(), b["line"].tolist()))
+    if not fresh:
+        return
+    same = bisect_right(known, fresh[0])
+    rows = sorted(known + fresh)
+    state.update(tuple(map(list, zip(*rows))))
+    yield pd.DataFrame({"key": key[0], "span": key[1], "us": [us for us, _ in rows[same:]],
+                        "position": range(same + 1, len(rows) + 1)})
 
 
-def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds a batch's lines to the key's buffer and releases, in (arrival_ts, line) order, those
-    the watermark has passed (all of them once the key's timeout fires).
+def placed_lines(feed: DataFrame) -> DataFrame:
+    """(key, span, us, position): each line's place among its key's lines of one span, in (arrival_ts, line) order.
 
-    Times are epoch microseconds: pandas would show them in the session's time zone."""
-    if state.exists:
-        total, us, lines = state.get
-    else:
-        total, us, lines = 0, [], []
-    frames = [pd.DataFrame({"us": pd.Series(us, dtype="int64"), "line": pd.Series(lines, dtype="object")})] if us else []
-    frames += [b[["us", "line"]] for b in batches if len(b)]
-    if not frames:
-        state.update((int(total), [], []))
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["us", "line"], kind="stable")
-    if state.hasTimedOut:
-        ready = rows
-    else:
-        ready = rows[rows["us"] < state.getCurrentWatermarkMs() * 1000]
-    rest = rows.iloc[len(ready):]
-    if len(ready):
-        yield pd.DataFrame({"us": ready["us"].to_numpy(), "key": key[0],
-                            "total": total + pd.RangeIndex(1, len(ready) + 1).to_numpy()})
-        total += len(ready)
-    if len(rest):
-        state.update((int(total), rest["us"].tolist(), rest["line"].tolist()))
-        state.setTimeoutTimestamp(int(rest["us"].max()) // 1000 + 1)
-    else:
-        state.update((int(total), [], []))
-
-
-def running_totals(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """For every line with tokens, the key's number of lines so far in (arrival_ts, line) order.
-
-    Custom keyed state (``applyInPandasWithState``): per key a running total plus the lines not
-    yet behind the watermark.  Lines are released in order once the watermark passes them, so a
-    line that arrives out of order still gets its place; the buffer holds at most ``lateness``
-    worth of a key's lines.  Idle keys emit nothing.
+    Custom keyed state (``applyInPandasWithState``) holds the lines of each span, however late they come.  A
+    late line moves those behind it, which are given out again: the last row of a (key, span, position) counts.
     """
     from kestrel.session import ship_package
 
     ship_package(feed.sparkSession)
     toks = tokens(F.col("line"))
-    keyed = (feed.select("arrival_ts", "line", toks.alias("_t")).where(F.size("_t") > 0)
-             .select("arrival_ts", F.unix_micros("arrival_ts").alias("us"), "line", F.get("_t", 0).alias("key")))
-    return (keyed.withWatermark("arrival_ts", lateness).groupBy("key")
-            .applyInPandasWithState(_release, TOTAL_OUT, TOTAL_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout)
-            .select(F.timestamp_micros("us").alias("arrival_ts"), "key", "total"))
+    us = F.unix_micros("arrival_ts")
+    keyed = feed.select(us.alias("us"), "line", toks.alias("_t")).where(F.size("_t") > 0).select(
+        F.get("_t", 0).alias("key"), F.expr(f"us div {SPAN_US}").alias("span"), "us", "line")
+    return keyed.groupBy("key", "span").applyInPandasWithState(
+        _place, PLACED, SPAN_LINES, "update", GroupStateTimeout.NoTimeout)
+
+
+def running_totals(placed: DataFrame) -> DataFrame:
+    """For every line, its key's number of lines so far, from the last places that ``placed_lines`` gave out.
+
+    Only the spans' sizes are put in order; a line's total is those of the earlier spans plus its position.
+    """
+    sizes = placed.groupBy("key", "span").agg(F.max("position").alias("size"))
+    before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("key", "span", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    return placed.join(sizes, ["key", "span"]).select(
+        F.timestamp_micros("us").alias("arrival_ts"), "key", (F.col("before") + F.col("position")).alias("total"))
 
 
 def socket_feed(spark, host: str, port: int) -> DataFrame:

@@ -11,10 +11,13 @@ records come from Kafka or from a replayed file.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.streaming.store import StoredTable
+
 ID = ["topic", "partition", "offset"]
 LATENESS = "4 hours"
 REDELIVERY_GAP = "1 day"
@@ -101,11 +104,44 @@ def publish_to_kafka(records: DataFrame, bootstrap: str, topic: str, checkpoint:
             .option("checkpointLocation", checkpoint).start())
 
 
-def concat_values_by_key(batch: DataFrame) -> DataFrame:
+def concat_values_by_key(batch: DataFrame, offsets_each: int = 10_000) -> DataFrame:
     """Within one micro-batch, each (topic, key)'s values joined in (partition, offset) order.
 
-    A batch is bounded by its trigger, so a key's values in one batch fit one task.
+    Values are joined within ranges of ``offsets_each`` offsets first, so one busy key's values are spread
+    over tasks, and only the joined pieces of a key meet.
+    """
+    def joined(items: Column) -> Column:
+        return F.array_join(F.transform(F.sort_array(F.collect_list(items)), lambda x: x["value"]), "")
+    place = F.expr(f"offset div {offsets_each}").alias("place")
+    pieces = batch.groupBy("topic", "key", "partition", place).agg(joined(F.struct("offset", "value")).alias("value"))
+    return pieces.groupBy("topic", "key").agg(joined(F.struct("partition", "place", "value")).alias("values"))
+
+
+LATEST = "key string, value string, partition int, offset bigint, timestamp timestamp"
+
+
+def latest_by_key(records: DataFrame) -> DataFrame:
+    """Each key's record with the greatest timestamp; ties go to the greater partition, then offset."""
+    order = F.struct("timestamp", "partition", "offset")
+    latest = records.groupBy("key").agg(F.max_by(F.struct("value", "partition", "offset", "timestamp"), order).alias("_r"))
+    return latest.select("key", "_r.*")
+
+
+def latest_updater(table: StoredTable, topic: str, buckets: int = 64) -> Callable[[DataFrame, int], None]:
+    """Keeps ``table`` (columns LATEST) at each key's latest record of ``topic``, as a function for each batch.
+
+    Keys are dealt out over ``buckets`` parts, and a batch rewrites only those that hold its keys.  Late and
+    repeated records change nothing that is newer.  Records without a key are skipped.  The commit notes the
+    offsets that the batch consumed.
     """
-    items = F.sort_array(F.collect_list(F.struct("partition", "offset", "value")))
-    return (batch.groupBy("topic", "key").agg(items.alias("_i"))
-            .select("topic", "key", F.array_join(F.transform("_i", lambda x: x["value"]), "").alias("values")))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.batch:
+            return
+        bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("string").alias("part")
+        batch = batch.where((F.col("topic") == topic) & F.col("key").isNotNull()).persist()
+        names = [r.part for r in batch.select(bucket).distinct().collect()]
+        offsets = [[r.partition, r.start_offset, r.end_offset] for r in batch_offset_ranges(batch).collect()]
+        merged = latest_by_key(table.read(names).unionByName(batch.drop("topic")))
+        table.replace(batch_id, merged.select("*", bucket), names, note=offsets)
+        batch.unpersist()
+    return update

@@ -151,10 +151,20 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
 
 
 def test_files_keep_spaces_quotes_line_breaks_and_empty_names(spark, tmp_path):
-    rows = [(" x ", 1), ("", 2), (None, 3), ('say "a,b"', 4), ("two\nlines", 5)]  # made up to be hard to write
+    rows = [(" x ", 1), ("", 2), (None, 3), ('say "a,b"', 4), ("two\nlines\r", 5), ("back\\slash\\n \\\\", 6)]  # made up to be hard to write
     df = spark.createDataFrame(rows, "name string, n int")
     assert bag(files.csv_round_trip(df, str(tmp_path / "csv")).collect()) == bag(rows)
-    assert files.text_round_trip(df, str(tmp_path / "text")).count() == len(rows)
+    lines = files.text_round_trip(df, str(tmp_path / "text"))
+    assert sorted(r.line for r in lines.collect()) == sorted(f"{name if name is not None else chr(92) + 'N'}\t{n}" for name, n in rows)
+    assert sum(len(p.read_text().splitlines()) for p in (tmp_path / "text").glob("part-*")) == len(rows)
+
+
+def test_a_repeated_json_key_takes_its_last_value(spark):
+    from kestrel.functions.people import typed_people
+
+    lines = ['{"name":"a","name":"b","age":3,"age":"4"}', '{"name":"c","tags":{"x":1,"x":2}}']
+    got = typed_people(spark.createDataFrame([(x,) for x in lines], "line string"), [("name", "string"), ("age", "int")])
+    assert bag(got.collect()) == bag([("b", None), ("c", None)])
 
 
 def test_appending_no_rows_reads_back_no_rows(spark, tmp_path):
@@ -174,8 +184,9 @@ def test_text_after_an_object_makes_a_line_invalid(spark):
     from kestrel.functions.people import with_validity
 
     lines = ['{"name":"a"}', ' {"name":"a"} ', '{"name":"a"} x', '{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}',
-             '{"name":"a"}] {}', '{"name":"a"}} {}', "[1]"]
-    got = with_validity(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "_valid").collect()
+             '{"name":"a"}] {}', '{"name":"a"}} {}', '{"name":"a"},"x":{}', "[1]", "null", ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = with_validity(df, ["name"]).select("line", "_valid").collect()
     assert [r.line for r in got if r._valid] == lines[:2]
 
 

@@ -6,7 +6,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kestrel.streaming import socket, source, topics, weblog
-from kestrel.streaming.runner import read_sink, run
+from kestrel.streaming.runner import read_sink, run, run_batches
+from kestrel.streaming.store import StoredTable
 from tests.conftest import bag
 
 T0 = dt.datetime(2026, 10, 15, 10, 0, 0)
@@ -94,28 +95,65 @@ def test_running_count_survives_a_restart(spark, tmp_path):
     assert got == dict(collections.Counter(k for _, k, _ in parsed_lines(rows)))
 
 
-def test_running_totals_follow_arrival_order(spark, tmp_path):
-    rows = socket_rows()
-    end = (T0 + dt.timedelta(days=1), "end-of-input 0")
-    got = replay(spark, tmp_path, rows, SOCKET, socket.running_totals, "append", end_row=end)
-    got = got.where("key <> 'end-of-input'")
+def totals(spark, tmp_path, parts, schema=SOCKET, make=socket.placed_lines):
+    return socket.running_totals(replay(spark, tmp_path, None, schema, make, "update", keys=["key", "span", "position"], parts=parts))
+
+
+def expected_totals(rows):
     want, seen = [], collections.Counter()
     for ts, key, line in sorted(parsed_lines(rows), key=lambda r: (r[1], r[0], r[2])):
         seen[key] += 1
         want.append((ts, key, seen[key]))
-    assert bag(got.collect()) == bag(want)
+    return bag(want)
 
 
-def test_second_counts_and_allow_lists(spark, tmp_path):
+def test_running_totals_follow_arrival_order(spark, tmp_path):
     rows = socket_rows()
-    flagged = replay(spark, tmp_path, rows, SOCKET, lambda s: socket.allow_list_flags(socket.parse(s)), "append")
-    kept = socket.apply_allow_lists(flagged).collect()
-    first = min(ts for ts, _, _ in parsed_lines(rows)).replace(microsecond=0)
-    for r in kept:
-        assert (1 <= r.n <= 5) if r.arrival_ts.replace(microsecond=0) == first else (6 <= r.n <= 15)
-    assert len(kept) == sum(1 for ts, line in rows if line.split(" ")[-1].isdigit() and (
-        (1 <= int(line.split(" ")[-1]) <= 5) if ts.replace(microsecond=0) == first else 6 <= int(line.split(" ")[-1]) <= 15)
-        and len([t for t in line.split(" ") if t]) >= 2)
+    got = totals(spark, tmp_path, (rows[:90], rows[90:]))
+    assert bag(got.collect()) == expected_totals(rows)
+
+
+def test_a_line_an_hour_late_moves_the_later_totals(spark, tmp_path):
+    """Made-up lines: the second batch is older than the first, and partly between its lines."""
+    rows = [(T0 + dt.timedelta(seconds=s), f"hi {s}") for s in (0, 10, 20, 70, 3600)]
+    late = [(T0 - dt.timedelta(hours=1), "hi -1"), (T0 + dt.timedelta(seconds=10), "hi 1"), (T0 + dt.timedelta(seconds=15), "hi 15")]
+    assert bag(totals(spark, tmp_path, (rows, late)).collect()) == expected_totals(rows + late)
+
+
+def test_allow_lists_hold_after_every_batch(spark, tmp_path):
+    """Made-up lines: the third batch brings an older first second, so what was kept before is taken back."""
+    def at(second, *numbers):
+        return [(T0 + dt.timedelta(seconds=second), f"hi {n}") for n in numbers]
+    parts = [at(5, 1, 7, 99) + at(6, 2, 8), at(5, 3, 9) + at(7, 10), at(4, 4, 11) + at(5, 5, 12), [(T0, "")], at(8, 6, None)]
+    path, so_far = str(tmp_path / "table"), []
+    for i, part in enumerate(parts):
+        land(spark, str(tmp_path / "landing"), part, SOCKET, i)
+        stream = spark.readStream.schema(SOCKET).option("recursiveFileLookup", "true").parquet(str(tmp_path / "landing"))
+        table = StoredTable(spark, path, socket.KEPT)
+        run_batches(socket.parse(stream), socket.allow_list_updater(table), str(tmp_path / "ckpt"))
+        so_far += [(ts, key, int(line.split()[1])) for ts, key, line in parsed_lines(part) if line[-1].isdigit()]
+        first = min(ts for ts, _, _ in so_far)
+        want = [r for r in so_far if (1 <= r[2] <= 5 if r[0] == first else 6 <= r[2] <= 15)]
+        assert bag(socket.allowed_lines(StoredTable(spark, path, socket.KEPT)).collect()) == bag(want)
+
+
+def test_latest_records_ignore_late_and_replayed_batches(spark, tmp_path):
+    """Made-up records: late ones, ties, a NULL value, another topic, a record without a key."""
+    def record(key, value, offset, minute, partition=0, topic="test"):
+        return (key, value, topic, partition, offset, T0 + dt.timedelta(minutes=minute))
+    batches = [[record("a", "1", 0, 10), record("b", "1", 1, 10), record(None, "x", 2, 50), record("a", "x", 3, 60, topic="test_audit")],
+               [record("a", "old", 4, 5), record("b", None, 5, 20), record("c", "late but first", 6, -600)],
+               [record("a", "tie", 7, 10), record("a", "higher partition", 1, 10, partition=1), record("b", "1", 1, 10)]]
+    path = str(tmp_path / "latest")
+    for i, rows in enumerate(batches):
+        update = topics.latest_updater(StoredTable(spark, path, topics.LATEST), "test", buckets=2)
+        update(spark.createDataFrame(rows, TOPIC), i)
+        before = StoredTable(spark, path, topics.LATEST)
+        update(spark.createDataFrame([record("a", "replayed", 99, 99)], TOPIC), i)
+        assert StoredTable(spark, path, topics.LATEST).parts == before.parts and before.batch == i
+    got = {r.key: (r.value, r.partition, r.offset) for r in StoredTable(spark, path, topics.LATEST).read().collect()}
+    assert got == {"a": ("higher partition", 1, 1), "b": (None, 0, 5), "c": ("late but first", 0, 6)}
+    assert sorted(before.note) == [[0, 1, 8], [1, 1, 2]]
 
 
 def topic_rows():
@@ -262,15 +300,25 @@ def test_a_line_an_hour_late_counts(spark, tmp_path):
 
 def test_running_totals_do_not_depend_on_the_time_zone(spark, tmp_path):
     lines = [(1_760_000_000 + i // 2, f"hi {i}") for i in (3, 1, 2, 0, 5, 4)]
-    end = (1_760_090_000, "end 0")
     found = []
     for zone in ("UTC", "America/New_York"):
         spark.conf.set("spark.sql.session.timeZone", zone)
         try:
-            make = lambda s: socket.running_totals(s.select(F.timestamp_seconds("at").alias("arrival_ts"), "line"))
-            folder = tmp_path / zone.replace("/", "-")
-            rows = replay(spark, folder, lines, "at long, line string", make, "append", parts=(lines, [end]))
-            found.append(bag(rows.select(F.unix_micros("arrival_ts"), "key", "total").where("key = 'hi'").collect()))
+            rows = totals(spark, tmp_path / zone.replace("/", "-"), (lines[:3], lines[3:]), "at long, line string",
+                          lambda s: socket.placed_lines(s.select(F.timestamp_seconds("at").alias("arrival_ts"), "line")))
+            found.append(bag(rows.select(F.unix_micros("arrival_ts"), "key", "total").collect()))
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert found[0] == found[1] and [t for _, _, t in found[0]] == [1, 2, 3, 4, 5, 6]
+    assert found[0] == found[1] and sorted(t for _, _, t in found[0]) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_busy_keys_values_are_joined_in_order_by_several_tasks(spark):
+    rows = [("busy" if i % 2 else f"k{i}", chr(97 + i % 26), "test", i % 3, i, T0) for i in range(400)]
+    batch = spark.createDataFrame(rows[::-1], TOPIC).repartition(5)
+    got = {r.key: r["values"] for r in topics.concat_values_by_key(batch, offsets_each=50).collect()}
+    assert got["busy"] == "".join(r[1] for r in sorted(rows, key=lambda r: r[3:5]) if r[0] == "busy") and len(got) == 201
+
+
+def test_sliding_counts_of_a_batch_equal_plain_windows(spark):
+    parsed = socket.parse(spark.createDataFrame(socket_rows(), SOCKET))
+    assert bag(socket.sliding_counts(parsed).collect()) == bag(socket.window_counts(parsed, "5 seconds", "1 second").collect())
