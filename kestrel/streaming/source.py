@@ -5,7 +5,8 @@ offset is a row number, so new files must sort after the ones already read.
 Each micro-batch is split into one input partition per file slice, read in parallel by the
 executors through Arrow.  Offsets are checkpointed by Spark, so a restarted query neither loses
 nor repeats rows.  ``maxRecordsPerTrigger`` caps the rows of a micro-batch; the reader keeps the
-end of the last planned batch in ``progressPath`` so the cap also holds after a restart.
+end of the last planned batch in ``progressPath`` so the cap also holds after a restart, and the list
+of known files beside it.
 
 Register once per session with ``register(spark)`` and read with
 ``spark.readStream.format("row_feed").schema(...).option("path", folder).load()``.
@@ -42,25 +43,61 @@ def _fs_and_path(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _parquet_files(folder: str, known: dict[str, int] | None = None) -> list[tuple[str, int]]:
-    """(path, rows) of the Parquet files below ``folder`` in path order; rows from the footers.
-
-    ``known`` caches row counts by path: files are immutable, so only new files' footers are read.
-    """
+def _entries(fs, folder: str) -> list:
+    """What lies directly in a folder, in the order of the paths below it; hidden names are left out."""
     import pyarrow.fs as pafs
+
+    found = [i for i in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+             if not i.base_name.startswith(".") and not (i.base_name.startswith("_") and "=" not in i.base_name)]
+    return sorted(found, key=lambda i: i.path + ("/" if i.type == pafs.FileType.Directory else ""))
+
+
+def _row_count(fs, path: str) -> int:
     import pyarrow.parquet as pq
 
-    known = {} if known is None else known
-    fs, base = _fs_and_path(folder)
-    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    files = sorted(i.path for i in infos
-                   if i.type == pafs.FileType.File and i.base_name.endswith(".parquet")
-                   and not i.base_name.startswith(("_", ".")))
-    for path in files:
-        if path not in known:
-            with fs.open_input_file(path) as handle:
-                known[path] = pq.ParquetFile(handle).metadata.num_rows
-    return [(path, known[path]) for path in files]
+    with fs.open_input_file(path) as handle:
+        return pq.ParquetFile(handle).metadata.num_rows
+
+
+class FileLog:
+    """The feed's files, in path order, with their numbers of rows.
+
+    New files sort after all known ones, so looking for them skips the folders before the last known file,
+    and only new files' footers are read.  With ``store``, a folder, the log is kept over a restart.
+    """
+
+    def __init__(self, folder: str, store: str | None = None) -> None:
+        self.fs, self.folder = _fs_and_path(folder)
+        self.files: list[tuple[str, int]] = []
+        self.store = store
+        if store:
+            fs, path = _fs_and_path(store)
+            for entry in _entries(fs, path):
+                with fs.open_input_stream(entry.path) as f:
+                    self.files += [(path, rows) for path, rows in json.loads(f.read())]
+        self.rows = sum(n for _, n in self.files)
+
+    def _new(self, folder: str, last: str):
+        import pyarrow.fs as pafs
+
+        for entry in _entries(self.fs, folder):
+            below = entry.path + "/"
+            if entry.type == pafs.FileType.Directory:
+                if below > last or last.startswith(below):
+                    yield from self._new(entry.path, last)
+            elif entry.path > last and entry.base_name.endswith(".parquet"):
+                yield entry.path
+
+    def refresh(self) -> None:
+        """Adds the files that are new."""
+        found = [(path, _row_count(self.fs, path)) for path in self._new(self.folder, self.files[-1][0] if self.files else "")]
+        if found and self.store:
+            fs, path = _fs_and_path(self.store)
+            fs.create_dir(path)
+            with fs.open_output_stream(f"{path}/{len(self.files):012d}.json") as f:
+                f.write(json.dumps(found).encode())
+        self.files += found
+        self.rows += sum(n for _, n in found)
 
 
 class RowFeedReader(DataSourceStreamReader):
@@ -75,7 +112,7 @@ class RowFeedReader(DataSourceStreamReader):
         self.cap = int(options["maxRecordsPerTrigger"]) if options.get("maxRecordsPerTrigger") else None
         self.progress = options.get("progressPath")
         self.planned = self._load_planned()
-        self.row_counts: dict[str, int] = {}
+        self.log = FileLog(self.folder, f"{self.progress}-files" if self.progress else None)
 
     def _load_planned(self) -> int:
         if not self.progress:
@@ -97,18 +134,20 @@ class RowFeedReader(DataSourceStreamReader):
         return {"row": 0}
 
     def latestOffset(self) -> dict:
-        total = sum(n for _, n in _parquet_files(self.folder, self.row_counts))
-        if self.cap is None:
-            return {"row": total}
-        return {"row": min(self.planned + self.cap, total)}
+        end = None if self.cap is None else self.planned + self.cap
+        if end is None or end > self.log.rows:  # else the known files fill the next batch
+            self.log.refresh()
+        return {"row": self.log.rows if end is None else min(end, self.log.rows)}
 
     def partitions(self, start: dict, end: dict):
         lo, hi = int(start["row"]), int(end["row"])
         if hi > self.planned:
             self.planned = hi
             self._save_planned()
+        if hi > self.log.rows:  # a batch planned before a restart
+            self.log.refresh()
         parts, first = [], 0
-        for path, n in _parquet_files(self.folder, self.row_counts):
+        for path, n in self.log.files:
             a, b = max(lo, first), min(hi, first + n)
             if a < b:
                 parts.append(FileSlice(path, a - first, b - first))

@@ -322,3 +322,30 @@ def test_a_busy_keys_values_are_joined_in_order_by_several_tasks(spark):
 def test_sliding_counts_of_a_batch_equal_plain_windows(spark):
     parsed = socket.parse(spark.createDataFrame(socket_rows(), SOCKET))
     assert bag(socket.sliding_counts(parsed).collect()) == bag(socket.window_counts(parsed, "5 seconds", "1 second").collect())
+
+
+def test_a_trigger_looks_only_at_new_files(spark, tmp_path, monkeypatch):
+    """Counts the folders listed and the footers read, also after a restart."""
+    looked = collections.Counter()
+
+    def counting(name, of):
+        def call(fs, path):
+            looked[name, path.rsplit("/", 1)[-1] if name == "folder" else ""] += 1
+            return of(fs, path)
+        return call
+    feed, store = str(tmp_path / "feed"), str(tmp_path / "log")
+    for i in range(20):
+        land(spark, feed, [(T0, f"hi {i}")] * (i + 1), SOCKET, i)
+    log = source.FileLog(feed, store)
+    log.refresh()
+    assert len(log.files) == 20 and log.rows == 210
+    monkeypatch.setattr(source, "_entries", counting("folder", source._entries))
+    monkeypatch.setattr(source, "_row_count", counting("footer", source._row_count))
+    log.refresh()
+    assert looked == {("folder", "feed"): 1, ("folder", "slice-00019"): 1}
+    land(spark, feed, [(T0, "hi")], SOCKET, 20)
+    looked.clear()
+    log = source.FileLog(feed, store)
+    log.refresh()
+    assert log.rows == 211 and looked == {("folder", "log"): 1, ("folder", "feed"): 1, ("folder", "slice-00019"): 1,
+                                          ("folder", "slice-00020"): 1, ("footer", ""): 1}
