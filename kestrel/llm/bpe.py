@@ -13,7 +13,9 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ from kestrel.llm.frames import documents
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words, and chunks of each of two generations, remembered by one Python worker.
 CACHE_ENTRIES = 100_000
-#: Texts whose ids are Python objects at the same time.
-SLICE_ROWS = 256
+#: Bytes of text encoded together; a longer text is encoded on its own.
+SLICE_BYTES = 4_000_000
+#: Chunks given to the library's splitter at once.
+SPLIT_TOGETHER = 1000
 ENCODED = "ids array<int>, decoded string"
 
 
@@ -101,38 +105,76 @@ class Encoder:
         pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
         return [piece for piece, _ in pieces]
 
-    def plain(self, text: str) -> list[int]:
-        """Ids of a text without special tokens."""
-        words = self.split(text)
+    def split_together(self, chunks: list[str]) -> list[list[str]]:
+        """``split`` for chunks without white space, in one call of the library."""
+        tokenizer = self.splitter
+        text = tokenizer.normalizer.normalize_str(" ".join(chunks))
+        words: list[list[str]] = []
+        end = -1
+        lengths = iter(map(len, text.split(" ")))
+        for piece, (start, _) in tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start > end:
+                words.append([])
+                end += next(lengths) + 1
+            words[-1].append(piece)
+        return words + [[] for _ in lengths]
+
+    def ids(self, words: list[str]) -> list[int]:
         return self.word(words[0]) if len(words) == 1 else [i for word in words for i in self.word(word)]
 
     def chunk(self, text: str) -> list[int]:
-        if not self.specials.search(text):
-            return self.plain(text)
+        """Ids of a text, special tokens included."""
         ids, at = [], 0
         for found in self.specials.finditer(text):
-            ids += self.plain(text[at:found.start()])
+            ids += self.ids(self.split(text[at:found.start()]))
             ids.append(self.special[found[0]])
             at = found.end()
-        ids += self.plain(text[at:])
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text.  White space only separates, so chunks encode on their own."""
-        recent, ids = self.recent_chunks, []
-        for chunk in text.replace("\n", " ").split(" "):
-            found = recent.get(chunk)
-            if found is None:
-                found = self.earlier_chunks.get(chunk)
-                if found is None:
-                    found = self.chunk(chunk)
-                if len(recent) >= CACHE_ENTRIES:  # frequent chunks come back from the generation before
-                    self.earlier_chunks, self.recent_chunks = recent, {}
-                    recent = self.recent_chunks
-                if len(chunk) <= 64:
-                    recent[chunk] = found
-            ids += found
-        return ids
+        return ids + self.ids(self.split(text[at:]))
+
+    def chunks(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of distinct chunks; frequent ones are remembered, those of the generation before come back."""
+        if len(self.recent_chunks) >= CACHE_ENTRIES:
+            self.earlier_chunks, self.recent_chunks = self.recent_chunks, {}
+        recent, earlier = self.recent_chunks, self.earlier_chunks
+        found = [recent.get(c) or earlier.get(c) for c in chunks]
+        other = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                chunk = chunks[i]
+                if self.specials.search(chunk):
+                    found[i] = self.chunk(chunk)
+                elif chunk.isascii() and chunk.isprintable() or len(chunk.split()) != 1:
+                    found[i] = self.ids(self.split(chunk))
+                else:
+                    other.append(i)
+        for start in range(0, len(other), SPLIT_TOGETHER):
+            part = other[start:start + SPLIT_TOGETHER]
+            for i, words in zip(part, self.split_together([chunks[i] for i in part])):
+                found[i] = self.ids(words)
+        recent.update((c, ids) for c, ids in zip(chunks, found) if len(c) <= 64)
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids and decoded string of each text.
+
+        White space only separates, so chunks between spaces encode on their own, and each distinct one
+        once; the texts are put together from them as whole arrays.
+        """
+        pieces = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        ends = pieces.offsets.to_numpy()
+        chunks = pieces.flatten().dictionary_encode()
+        found = self.chunks(chunks.dictionary.to_pylist())
+        ids = pa.array(found, pa.list_(pa.int32()))
+        decoded = pa.array(map(self.decode, found), pa.string())
+        at = chunks.indices.to_numpy()
+        lengths = ids.value_lengths().to_numpy()[at]
+
+        def upto(counts: np.ndarray) -> pa.Array:
+            return pa.array(np.concatenate([[0], np.cumsum(counts)])[ends], pa.int32())
+        some = lengths > 0
+        return pa.StructArray.from_arrays([
+            pa.ListArray.from_arrays(upto(lengths), ids.take(pa.array(at)).flatten()),
+            pc.binary_join(pa.ListArray.from_arrays(upto(some), decoded.take(pa.array(at[some]))), " ")], ["ids", "decoded"])
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of the ids, joined by spaces, special tokens included."""
@@ -154,8 +196,8 @@ def encode_texts(df: DataFrame, text: str = "text", name: str = "tokens",
                  vocabulary: str | None = None) -> DataFrame:
     """Adds ``name``: struct of ``ids`` and the ``decoded`` string of each whole text.
 
-    NULL and empty texts give no ids and an empty string.  Every row keeps its other columns.  The
-    vocabulary file must be readable by the executors under the same path.
+    NULL and empty texts give no ids and an empty string.  Every row keeps its other columns; one that is
+    called ``name`` already is replaced.  The vocabulary file must be readable by the executors under the same path.
     """
     path = vocabulary or vocabulary_path()
 
@@ -163,13 +205,9 @@ def encode_texts(df: DataFrame, text: str = "text", name: str = "tokens",
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(path)
         for texts in batches:
-            parts = []
-            for start in range(0, max(1, len(texts)), SLICE_ROWS):
-                ids = [bpe.encode(t.as_py() or "") for t in texts.slice(start, SLICE_ROWS)]
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.string())],
-                    ["ids", "decoded"]))
-            yield pa.concat_arrays(parts)
+            size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
+            yield pa.concat_arrays([bpe.encode(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
 
     return df.withColumn(name, encoded(F.col(text)))
 
