@@ -189,50 +189,74 @@ def chance(known: dict[str, float], context: str, letter: str) -> float:
     return factor + found
 
 
+def letters_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of all words in a row as numbers, the word of each letter and its place in the word."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return letters, np.repeat(np.arange(len(words)), lengths), np.arange(len(letters)) - first
+
+
+def step_keys(letters: np.ndarray, at: np.ndarray, before: np.ndarray, letter: int | None = None) -> list[np.ndarray]:
+    """64-bit hashes of the letters ``at`` with 0 to DEPTH letters before them, as far as ``before`` reaches.
+
+    With ``letter``, that one stands in the place of the last.
+    """
+    key = letters[at] if letter is None else np.full(len(at), letter, np.uint64)
+    keys = [key]
+    for back in range(1, DEPTH + 1):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + np.where(before >= back, letters[at - np.minimum(before, back)] + np.uint64(1), 0)
+        keys.append(key)
+    return keys
+
+
 class SuffixTree:
-    """Scores letters with the result of ``log_chances``; remembers steps between batches."""
+    """Scores letters with the result of ``log_chances``, held as sorted hashes and their values."""
 
     def __init__(self, known: dict[str, float]) -> None:
-        self.known = known
-        self.remembered: dict[str, float] = {}
-
-    def step(self, step: str) -> float:
-        """log10 probability of the last letter of ``step`` after the others."""
-        found = self.known.get(step)
-        if found is None:
-            found = self.remembered.get(step)
-        if found is None:  # the context is no state, or has not seen the letter
-            found = self.known.get(step[:-1] + OTHER, 0.0) + (self.step(step[1:]) if len(step) > 1 else 0.0)
-            if len(self.remembered) < CACHE_ENTRIES:
-                self.remembered[step] = found
-        return found
+        steps = list(known)
+        letters, _, place = letters_of(steps)
+        last = np.flatnonzero(np.append(place[1:], 0) == 0)
+        keys = np.stack(step_keys(letters, last, place[last]))[place[last], np.arange(len(last))]
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], np.fromiter(known.values(), np.float32, len(known))[order]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key; not a number where the tree has none."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], np.nan)
+
+    def chances(self, letters: np.ndarray, at: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 probability of the letters ``at`` after the ``before`` ones, from the longest state that has seen them."""
+        before = np.minimum(before, DEPTH)
+        seen, unseen = step_keys(letters, at, before), step_keys(letters, at, before, ord(OTHER))
+        chance, left = np.zeros(len(at)), np.arange(len(at))
+        for length in range(DEPTH, -1, -1):
+            here = left[before[left] >= length]
+            found = self.find(seen[length][here])
+            other = here[np.isnan(found)]
+            chance[here] += np.nan_to_num(found)
+            chance[other] += np.nan_to_num(self.find(unseen[length][other]))  # 0 if the context is no state
+            left = np.concatenate([left[before[left] < length], other])
+        return chance
 
     def spelled(self, words: list[str]) -> np.ndarray:
         """log10 probability of the letters in the ``rest_steps`` of each word; equal steps are scored once."""
-        joined = "".join([f"^{word} " for word in words])
-        letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        word = np.repeat(np.arange(len(words)), lengths)
-        place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        letters, word, place = letters_of([f"^{word} " for word in words])
         at = np.flatnonzero(place > HEAD)
-        place = place[at]
-        keys = np.zeros(len(at), np.uint64)
-        for back in range(DEPTH + 1):  # a 64-bit hash of the letter and those before it in the word
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + np.where(place >= back, letters[at - np.minimum(place, back)], 0)
-        keys = pa.array(keys).dictionary_encode()
+        keys = pa.array(step_keys(letters, at, place[at])[-1]).dictionary_encode()
         codes = np.asarray(keys.indices)
         example = np.zeros(len(keys.dictionary), np.int64)
-        example[codes] = np.arange(len(at))
-        ends, before = at[example], np.minimum(place[example], DEPTH)
-        chances = np.fromiter((self.step(joined[end - n:end + 1]) for end, n in zip(ends.tolist(), before.tolist())), float, len(ends))
-        return np.bincount(word[at], chances[codes], len(words))
+        example[codes] = at
+        return np.bincount(word[at], self.chances(letters, example, place[example])[codes], len(words))
 
     def starts(self, tokens: Tokens) -> np.ndarray:
         """log10 probability of each token's first letters after the last ones of the token before."""
         pairs = pa.array(tokens.pairs).dictionary_encode()
-        around = list(zip(*(side.to_pylist() for side in tokens.around(pairs.dictionary))))
-        found = [sum(self.step(context + letter) for context, letter in head_steps(*pair)) for pair in around]
-        return np.array(found, float)[np.asarray(pairs.indices)]
+        tails, heads = tokens.around(pairs.dictionary)
+        letters, pair, place = letters_of(pc.binary_join_element_wise(tails, heads, "^").to_pylist())
+        at = np.flatnonzero(place > np.asarray(pc.utf8_length(tails))[pair])
+        return np.bincount(pair[at], self.chances(letters, at, place[at]), len(tails))[np.asarray(pairs.indices)]
 
     def rests(self, tokens: Tokens, n: np.ndarray, heads: pa.Table) -> np.ndarray:
         """log10 probability of what follows the first letters of each distinct word; ``n``: its frequent count."""
