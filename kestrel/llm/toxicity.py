@@ -49,7 +49,7 @@ def _step_counts(texts: DataFrame) -> DataFrame:
                 words.update((word, toxic.as_py()) for word in set(WORD.findall((text.as_py() or "").lower())))
             found = Counter()
             for (word, toxic), n in words.items():
-                for step in steps(word[:200]):
+                for step in steps(word):
                     found[*step, toxic] += n
             rows = [(h, x, n * toxic, n * (1 - toxic)) for (h, x, toxic), n in found.items()]
             names = ["history", "letter", "toxic", "ordinary"]
