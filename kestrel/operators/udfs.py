@@ -1,21 +1,17 @@
 """User functions callable from SQL: scalar, aggregate and table functions.
 
 All Python functions here are vectorized (Arrow batches) so each call handles a batch of rows.
-The aggregate is two-phase: Spark's built-in partial aggregation reduces every group to a few
-(sum, count) partials first, and the registered Python aggregate only merges those partials, so
-a group's size never decides one task's memory.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udtf, pandas_udf, udtf
 
 TIMES_TEN = "times_ten"
-MEAN_OF_PARTIALS = "mean_of_partials"
+MEAN_SCORE = "mean_score"
 TOKENS_OF = "tokens_of"
 TOKENS_OF_BATCH = "tokens_of_batch"
 
@@ -27,12 +23,15 @@ def times_ten(x: pd.Series) -> pd.Series:
 
 
 @pandas_udf(T.DoubleType())
-def mean_of_partials(sums: pd.Series, counts: pd.Series) -> float:
-    """Merges (sum, count) partials of one group into the true mean; NULL when nothing counted."""
-    n = int(counts.sum())
-    if n == 0:
-        return None
-    return float(sums.dropna().astype("int64").sum()) / n
+def mean_score(*columns: pd.Series) -> float:
+    """True mean of the scores of one group, NULL when it has none.
+
+    A second argument says how often each score occurs.  Counting equal scores first keeps groups small
+    however many rows they have, because Python gets a whole group at once.
+    """
+    score = columns[0].dropna().astype("int64")
+    weight = columns[1][score.index].astype("int64") if len(columns) > 1 else pd.Series(1, score.index)
+    return float((score * weight).sum()) / int(weight.sum()) if len(score) else None
 
 
 @udtf(returnType=T.StructType([T.StructField("word", T.StringType()), T.StructField("pos", T.IntegerType())]),
@@ -77,17 +76,6 @@ def register_all(spark: SparkSession) -> None:
 
     ship_package(spark)
     spark.udf.register(TIMES_TEN, times_ten)
-    spark.udf.register(MEAN_OF_PARTIALS, mean_of_partials)
+    spark.udf.register(MEAN_SCORE, mean_score)
     spark.udtf.register(TOKENS_OF, TokensOf)
     spark.udtf.register(TOKENS_OF_BATCH, TokensOfBatch)
-
-
-def partial_sums(df: DataFrame, key: str, value: str, fanout: int = 16) -> DataFrame:
-    """Built-in partial aggregation into at most ``fanout`` (sum, count) partials per key.
-
-    The fan-out bucket is a hash of the whole row, so the partials of a hot key spread over tasks
-    and the answer does not depend on partitioning.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(fanout))
-    return (df.groupBy(key, bucket.alias("_b"))
-            .agg(F.sum(F.col(value).cast("bigint")).alias("_s"), F.count(value).alias("_c")))

@@ -137,3 +137,27 @@ TOKEN_POSITIONS_SQL = """
 WITH t AS (SELECT list_filter(string_split(line, ' '), lambda x: x <> '') AS p FROM corpus_lines)
 SELECT p[i] AS word, CAST(i - 1 AS INT) AS pos FROM t, range(1, len(p) + 1) r(i)
 """
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of neighbouring words with its count and its lift: how much more often than by chance it occurs.
+
+    The counts of first and second words come from the counted pairs, so the lines are read once for each.
+    """
+    words = read_table(spark, folder, TABLE).select(tokens(F.col("line")).alias("t")).where(F.size("t") > 1)
+    size = F.size("t") - 1
+    found = words.select(F.inline(F.arrays_zip(F.slice("t", 1, size).alias("word"), F.slice("t", 2, size).alias("next_word"))))
+    pairs = found.toDF("word", "next_word").groupBy("word", "next_word").agg(F.count("*").alias("n"))
+    firsts = pairs.groupBy("word").agg(F.sum("n").alias("first"))
+    seconds = pairs.groupBy("next_word").agg(F.sum("n").alias("second"))
+    total = pairs.agg(F.sum("n").cast("double")).scalar()
+    return pairs.join(firsts, "word").join(seconds, "next_word").select(
+        "word", "next_word", "n", (F.col("n") * total / (F.col("first").cast("double") * F.col("second"))).alias("lift"))
+
+
+COLLOCATIONS_SQL = """
+WITH t AS (SELECT list_filter(string_split(line, ' '), lambda x: x <> '') AS t FROM corpus_lines),
+p AS (SELECT unnest(t[:-2]) AS word, unnest(t[2:]) AS next_word FROM t WHERE len(t) > 1),
+c AS (SELECT word, next_word, count(*) AS n FROM p GROUP BY ALL)
+SELECT word, next_word, n, n * sum(n) OVER () / (sum(n) OVER (PARTITION BY word) * sum(n) OVER (PARTITION BY next_word)) AS lift FROM c
+"""

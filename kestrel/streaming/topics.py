@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import read_table
 from kestrel.streaming.store import StoredTable
 
 ID = ["topic", "partition", "offset"]
@@ -117,7 +118,7 @@ def concat_values_by_key(batch: DataFrame, offsets_each: int = 10_000) -> DataFr
     return pieces.groupBy("topic", "key").agg(joined(F.struct("partition", "place", "value")).alias("values"))
 
 
-LATEST = "key string, value string, partition int, offset bigint, timestamp timestamp"
+RECORDS = "key string, value string, partition int, offset bigint, timestamp timestamp"
 
 
 def latest_by_key(records: DataFrame) -> DataFrame:
@@ -127,21 +128,88 @@ def latest_by_key(records: DataFrame) -> DataFrame:
     return latest.select("key", "_r.*")
 
 
-def latest_updater(table: StoredTable, topic: str, buckets: int = 64) -> Callable[[DataFrame, int], None]:
-    """Keeps ``table`` (columns LATEST) at each key's latest record of ``topic``, as a function for each batch.
+def table_updater(table: StoredTable, topic: str, part: Column,
+                  merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Keeps ``table`` up to date with the keyed records of ``topic``, as a function for each batch.
 
-    Keys are dealt out over ``buckets`` parts, and a batch rewrites only those that hold its keys.  Late and
-    repeated records change nothing that is newer.  Records without a key are skipped.  The commit notes the
-    offsets that the batch consumed.
+    ``part`` deals the records out over parts, and a batch rewrites only those that it has records for:
+    ``merge`` gets their stored rows and new records.  It must give the same however they are cut into
+    batches.  Records without a key are skipped.  The commit notes the offsets that the batch consumed.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.batch:
             return
-        bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("string").alias("part")
+        named = part.cast("string").alias("part")
         batch = batch.where((F.col("topic") == topic) & F.col("key").isNotNull()).persist()
-        names = [r.part for r in batch.select(bucket).distinct().collect()]
+        names = [r.part for r in batch.select(named).distinct().collect()]
         offsets = [[r.partition, r.start_offset, r.end_offset] for r in batch_offset_ranges(batch).collect()]
-        merged = latest_by_key(table.read(names).unionByName(batch.drop("topic")))
-        table.replace(batch_id, merged.select("*", bucket), names, note=offsets)
+        merged = merge(table.read(names).unionByName(batch.drop("topic")))
+        table.replace(batch_id, merged.select("*", named), names, note=offsets)
         batch.unpersist()
     return update
+
+
+def key_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(buckets))
+
+
+def latest_updater(table: StoredTable, topic: str, buckets: int = 64) -> Callable[[DataFrame, int], None]:
+    """Keeps ``table`` (columns RECORDS) at each key's latest record; late and repeated ones change nothing newer."""
+    return table_updater(table, topic, key_bucket(buckets), latest_by_key)
+
+
+def record_updater(table: StoredTable, topic: str, buckets: int = 8) -> Callable[[DataFrame, int], None]:
+    """Keeps every record once in ``table`` (columns RECORDS), by day, so a late record rewrites only its day."""
+    return table_updater(table, topic, F.concat_ws("-", F.to_date("timestamp"), key_bucket(buckets)),
+                         lambda records: records.dropDuplicates(["partition", "offset"]))
+
+
+def key_history(records: DataFrame) -> DataFrame:
+    """(key, period, value, valid_from, valid_to, records): which value each key had from when to when.
+
+    ``records`` holds each record once.  Neighbours with equal values are joined within days first, and then
+    only those runs are put in order, so a busy key's records are spread over tasks.
+    """
+    def runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("place")
+        fresh = F.row_number().over(in_order).eqNullSafe(1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
+        numbered = rows.withColumn("fresh", fresh.cast("long")).withColumn("period", F.sum("fresh").over(in_order))
+        return numbered.groupBy(*keys, "period").agg(F.min("place").alias("place"), F.first("value").alias("value"), F.sum("records").alias("records"))
+    place = F.struct("timestamp", "partition", "offset").alias("place")
+    days = runs(records.select("key", F.to_date("timestamp").alias("day"), place, "value", F.lit(1).alias("records")), ["key", "day"])
+    start = F.col("place.timestamp")
+    following = F.lead(start).over(Window.partitionBy("key").orderBy("period"))
+    return runs(days.drop("period"), ["key"]).select(
+        "key", "period", "value", start.alias("valid_from"), following.alias("valid_to"), "records")
+
+
+def offset_gaps(records: DataFrame, offsets_each: int = 1_000_000) -> DataFrame:
+    """Every range of missing offsets between the first and the last of each topic partition, with the time around it.
+
+    Neighbours are compared within ranges of ``offsets_each`` offsets, and the ranges' ends with each other,
+    so a large partition is spread over tasks.
+    """
+    seen = records.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    seen = seen.select("topic", "partition", F.struct("offset", "timestamp").alias("at"), F.expr(f"offset div {offsets_each}").alias("range"))
+    ranges = seen.groupBy("topic", "partition", "range").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    within = F.lead("at").over(Window.partitionBy("topic", "partition", "range").orderBy("at"))
+    across = F.lead("first").over(Window.partitionBy("topic", "partition").orderBy("range"))
+    steps = seen.select("topic", "partition", "at", within.alias("next")).union(
+        ranges.select("topic", "partition", "last", across))
+    return steps.where("next.offset > at.offset + 1").select(
+        "topic", "partition", (F.col("at.offset") + 1).alias("first_missing"), (F.col("next.offset") - 1).alias("last_missing"),
+        (F.col("next.offset") - F.col("at.offset") - 1).alias("missing"), F.col("at.timestamp").alias("before_ts"),
+        F.col("next.timestamp").alias("after_ts"))
+
+
+def table_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets that the stored records of all topics lack."""
+    return offset_gaps(read_table(spark, folder, "topic_records"))
+
+
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT topic, partition, "offset" AS o, min(timestamp) AS ts FROM topic_records GROUP BY ALL),
+n AS (SELECT *, lead(o) OVER w AS next, lead(ts) OVER w AS after_ts FROM d WINDOW w AS (PARTITION BY topic, partition ORDER BY o))
+SELECT topic, partition, o + 1 AS first_missing, next - 1 AS last_missing, next - o - 1 AS missing, ts AS before_ts, after_ts
+FROM n WHERE next > o + 1
+"""

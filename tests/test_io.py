@@ -76,10 +76,11 @@ def test_user_functions_from_sql(spark):
     df = spark.createDataFrame([("A", 1, 90), ("A", 2, None), ("B", 1, 5), ("B", 1, 6)], "name string, class int, score int")
     assert bag(spark.sql("SELECT name, times_ten(score) AS x FROM {d}", d=df).collect()) == \
         bag([("A", 900), ("A", None), ("B", 50), ("B", 60)])
-    for n in (1, 5):
-        parts = udfs.partial_sums(df.repartition(n), "name", "score")
-        means = spark.sql("SELECT name, mean_of_partials(_s, _c) AS m FROM {p} GROUP BY name", p=parts)
-        assert bag(means.collect()) == bag([("A", 90.0), ("B", 5.5)])
+    df = df.union(df.selectExpr("'C'", "class", "CAST(NULL AS INT)"))
+    means = bag([("A", 90.0), ("B", 5.5), ("C", None)])
+    assert bag(spark.sql("SELECT name, mean_score(score) AS m FROM {d} GROUP BY name", d=df).collect()) == means
+    counted = df.groupBy("name", "score").count()
+    assert bag(spark.sql("SELECT name, mean_score(score, count) AS m FROM {d} GROUP BY name", d=counted).collect()) == means
     lines = spark.createDataFrame([("a  b",), ("",), ("x",)], "line string")
     rows = spark.sql("SELECT t.word, t.pos FROM {l}, LATERAL tokens_of(line) t", l=lines).collect()
     assert bag(rows) == bag([("a", 0), ("b", 1), ("x", 0)])

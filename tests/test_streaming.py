@@ -146,12 +146,12 @@ def test_latest_records_ignore_late_and_replayed_batches(spark, tmp_path):
                [record("a", "tie", 7, 10), record("a", "higher partition", 1, 10, partition=1), record("b", "1", 1, 10)]]
     path = str(tmp_path / "latest")
     for i, rows in enumerate(batches):
-        update = topics.latest_updater(StoredTable(spark, path, topics.LATEST), "test", buckets=2)
+        update = topics.latest_updater(StoredTable(spark, path, topics.RECORDS), "test", buckets=2)
         update(spark.createDataFrame(rows, TOPIC), i)
-        before = StoredTable(spark, path, topics.LATEST)
+        before = StoredTable(spark, path, topics.RECORDS)
         update(spark.createDataFrame([record("a", "replayed", 99, 99)], TOPIC), i)
-        assert StoredTable(spark, path, topics.LATEST).parts == before.parts and before.batch == i
-    got = {r.key: (r.value, r.partition, r.offset) for r in StoredTable(spark, path, topics.LATEST).read().collect()}
+        assert StoredTable(spark, path, topics.RECORDS).parts == before.parts and before.batch == i
+    got = {r.key: (r.value, r.partition, r.offset) for r in StoredTable(spark, path, topics.RECORDS).read().collect()}
     assert got == {"a": ("higher partition", 1, 1), "b": (None, 0, 5), "c": ("late but first", 0, 6)}
     assert sorted(before.note) == [[0, 1, 8], [1, 1, 2]]
 
@@ -349,3 +349,24 @@ def test_a_trigger_looks_only_at_new_files(spark, tmp_path, monkeypatch):
     log.refresh()
     assert log.rows == 211 and looked == {("folder", "log"): 1, ("folder", "feed"): 1, ("folder", "slice-00019"): 1,
                                           ("folder", "slice-00020"): 1, ("footer", ""): 1}
+
+
+def test_late_records_split_and_join_periods(spark, tmp_path):
+    """Made-up records of one key over three days, arriving in any order, some twice."""
+    values = ["a", "a", "b", "b", "b", None, None, "a", "b", "b"]
+    rows = [("k", v, "test", 0, i, T0 + dt.timedelta(hours=8 * i)) for i, v in enumerate(values)]
+    path = str(tmp_path / "records")
+    for i, part in enumerate([rows[::3] + rows[:2], rows[1::3], rows[::-1]]):
+        topics.record_updater(StoredTable(spark, path, topics.RECORDS), "test")(spark.createDataFrame(part, TOPIC), i)
+    got = topics.key_history(StoredTable(spark, path, topics.RECORDS).read()).orderBy("period").collect()
+    starts = [rows[i][5] for i in (0, 2, 5, 7, 8)]
+    assert [tuple(r) for r in got] == [("k", i + 1, v, starts[i], (starts + [None])[i + 1], n) for i, (v, n) in enumerate(
+        [("a", 2), ("b", 3), (None, 2), ("a", 1), ("b", 2)])]
+
+
+def test_gaps_are_found_within_and_between_ranges(spark):
+    offsets = [0, 1, 4, 5, 9, 10, 25, 26]
+    rows = [("k", "v", "test", 0, o, T0 + dt.timedelta(minutes=o)) for o in [*offsets, 4]]
+    got = topics.offset_gaps(spark.createDataFrame(rows, TOPIC), offsets_each=5).orderBy("first_missing").collect()
+    assert [(r.first_missing, r.last_missing, r.missing) for r in got] == [(2, 3, 2), (6, 8, 3), (11, 24, 14)]
+    assert (got[2].before_ts, got[2].after_ts) == (T0 + dt.timedelta(minutes=10), T0 + dt.timedelta(minutes=25))

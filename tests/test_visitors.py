@@ -11,7 +11,8 @@ from tests.conftest import bag, data_dir, duck
 from tests.test_edges import log_line, tables
 
 JOBS = {"day_streaks": visitors.DAY_STREAKS_SQL, "visits": visitors.VISITS_SQL, "site_overlap": visitors.SITE_OVERLAP_SQL,
-        "retention": visitors.RETENTION_SQL, "active_visitors": visitors.ACTIVE_VISITORS_SQL}
+        "retention": visitors.RETENTION_SQL, "active_visitors": visitors.ACTIVE_VISITORS_SQL,
+        "funnel": visitors.FUNNEL_SQL}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
