@@ -11,6 +11,7 @@ import base64
 import binascii
 import bz2
 import codecs
+import lzma
 import re
 import zlib
 from bisect import bisect_right
@@ -31,11 +32,15 @@ KINDS = [
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2})+")
+ESCAPED = re.compile(r"\\[ux]\{?([0-9A-Fa-f]+)")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Runs of base64 characters with single line breaks between them.
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)+={0,2}")
 LEAST_BASE64 = 16
+#: Text, and the starts of compressed data, between other decoded bytes.
+READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00")
 CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
 #: Compressed layers are scanned in pieces of about so many characters, which share at least so many.
 PIECE, OVERLAP = 8_000_000, 100_000
@@ -56,7 +61,8 @@ def _from_url(run: str) -> str:
 
 
 def _from_unicode(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    letters = "".join(chr(min(int(code, 16), 0x10FFFF)) for code in ESCAPED.findall(run))
+    return letters.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")  # joins surrogates
 
 
 def _unescaped(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> tuple[str, Callable[[int, int], Span]] | None:
@@ -90,6 +96,8 @@ def _decompressor(data: bytes):
         return zlib.decompressobj(31)
     if data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
         return zlib.decompressobj()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
     return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
 
 
@@ -112,7 +120,7 @@ def _unfolded(data: bytes) -> Iterator[str]:
                     yield text
                     closed = len(text.rstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n"))
                     parts, fresh = [text[max(len(text) - PIECE, min(len(text) - OVERLAP, closed), 0):]], 0
-        except (zlib.error, OSError):
+        except (zlib.error, lzma.LZMAError, OSError):
             break
         data = unfold.unused_data + data[at:]  # compressed files may follow each other
     if fresh:
@@ -136,6 +144,23 @@ def _unpacked(run: str) -> Iterator[str]:
         yield from _unfolded(data)
 
 
+def _inside(run: str) -> Iterator[tuple[str, Span]]:
+    """Text that is encoded somewhere within a run of base64 characters, and its span in the run.
+
+    Other characters of the alphabet can stand before it, as the path before an encoded part of a URL does,
+    so decoding starts at each of the four places that a group of characters can begin at.
+    """
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    for shift in range(4):
+        part = run[shift:len(run) - ((len(run) - shift) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        for match in READABLE.finditer(data):
+            yield match[0].decode(), (shift + match.start() * 4 // 3, shift - (-match.end() * 4 // 3))
+        if match := COMPRESSED.search(data):
+            for text in _unfolded(data[match.start():]):
+                yield text, (shift + match.start() * 4 // 3, len(run))
+
+
 def _joined_runs(widths: list[int]) -> Iterator[list[tuple[int, int]]]:
     """Which runs on successive lines can be one wrapped text: (first, last) by choice, the longest first.
 
@@ -174,11 +199,16 @@ def layers_in(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
     """Everything that decodes in a text, with the way back to the text's spans."""
     if "%" in text and (found := _unescaped(text, URL, _from_url)):
         yield found
-    if "\\u" in text and (found := _unescaped(text, UNICODE, _from_unicode)):
+    if ("\\u" in text or "\\x" in text) and (found := _unescaped(text, UNICODE, _from_unicode)):
         yield found
     for match in BASE64.finditer(text):
+        whole = False
         for inner in _unpacked(match[0]):
+            whole = True
             yield inner, lambda start, end, span=match.span(): span
+        if not whole:
+            for inner, (first, last) in _inside(match[0]):
+                yield inner, lambda start, end, span=(match.start() + first, match.start() + last): span
     if "\n" in text:
         for inner, span in _wrapped_layers(text):
             yield inner, lambda start, end, span=span: span
