@@ -25,9 +25,9 @@ from kestrel.llm.frames import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words, and chunks of each of two generations, remembered by one Python worker.
-CACHE_ENTRIES = 100_000
+CACHE_ENTRIES = 50_000
 #: Bytes of text encoded together; a longer text is encoded on its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Chunks given to the library's splitter at once.
 SPLIT_TOGETHER = 1000
 ENCODED = "ids array<int>, decoded string"
@@ -176,6 +176,12 @@ class Encoder:
             pa.ListArray.from_arrays(upto(lengths), ids.take(pa.array(at)).flatten()),
             pc.binary_join(pa.ListArray.from_arrays(upto(some), decoded.take(pa.array(at[some]))), " ")], ["ids", "decoded"])
 
+    def forget(self) -> None:
+        """Gives back what the encoder remembers, for a Python worker that goes on with other work."""
+        for remembered in (self.known_words, self.recent_chunks, self.earlier_chunks):
+            remembered.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of the ids, joined by spaces, special tokens included."""
         return " ".join(map(self.strings.__getitem__, ids))
@@ -208,6 +214,7 @@ def encode_texts(df: DataFrame, text: str = "text", name: str = "tokens",
             size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
             yield pa.concat_arrays([bpe.encode(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+        bpe.forget()
 
     return df.withColumn(name, encoded(F.col(text)))
 
