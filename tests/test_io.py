@@ -50,6 +50,22 @@ def test_jdbc_round_trip_through_embedded_derby(spark):
     assert spark.read.jdbc(url, "joined_t", properties=props).count() == 3
 
 
+def test_sync_writes_only_changed_rows(spark):
+    url, props = "jdbc:derby:memory:kestrel_sync;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    schema = "id bigint, name string, age int"
+    jdbc.create_table(spark.createDataFrame([(1, "a", 30), (2, None, None), (3, "c", 7), (4, "d", 1)], schema), url, "people_t", props)
+    source = spark.createDataFrame([(1, "a", 30), (2, None, None), (3, "c ", 7), (5, None, 2)], schema)
+    # The trigger of the database notes every row that is updated.
+    jdbc.execute(spark, url, "CREATE TABLE touched (id BIGINT)", props)
+    jdbc.execute(spark, url, """CREATE TRIGGER noted AFTER UPDATE ON people_t REFERENCING NEW AS n
+                                FOR EACH ROW INSERT INTO touched VALUES (n."id")""", props)
+    changes = jdbc.sync_table(source, url, "people_t", "id", props)
+    assert bag(changes.collect()) == bag([(3, "update", "c ", 7), (4, "delete", None, None), (5, "insert", None, 2)])
+    assert bag(spark.read.jdbc(url, "people_t", properties=props).collect()) == bag(source.collect())
+    assert [r[0] for r in spark.read.jdbc(url, "touched", properties=props).collect()] == [3]
+    assert jdbc.sync_table(source, url, "people_t", "id", props).isEmpty()
+
+
 class DictStore:
     """A lookup connection over an in-process dict (made up for the test)."""
     opened = 0

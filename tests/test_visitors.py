@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators.combine import combine_by_key
-from kestrel.plans import visitors, weblog
+from kestrel.operators.graph import page_rank
+from kestrel.plans import profile, visitors, weblog
 from tests.conftest import bag, data_dir, duck
 from tests.test_edges import log_line, tables
 
@@ -98,3 +100,52 @@ def test_one_text_file_is_read_in_parts_without_a_shuffle(spark, tmp_path, capsy
     lines.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") != lines.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+
+
+def solved_ranks(nodes, edges):
+    """PageRank by solving its equations; nodes without outgoing edges lead everywhere alike."""
+    at, n = {node: i for i, node in enumerate(nodes)}, len(nodes)
+    weights = np.zeros((n, n))
+    for source, target, weight in edges:
+        weights[at[target], at[source]] += weight
+    out = weights.sum(0)
+    chances = np.where(out > 0, weights / np.where(out > 0, out, 1), 1 / n)
+    return dict(zip(nodes, np.linalg.solve(np.eye(n) - 0.85 * chances, np.full(n, 0.15 / n))))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_site_ranks_solve_their_equations(spark, dataset):
+    rows = duck(data_dir(dataset)).execute(visitors.SITE_MOVES_SQL).fetchall()
+    edges = [r for r in rows if r[1] is not None]
+    want = solved_ranks(sorted({r[0] for r in rows}), edges)
+    got = visitors.site_rank(spark, data_dir(dataset)).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert r["rank"] == pytest.approx(want[r.site], rel=1e-4)
+        assert r.moves_in == sum(n for _, target, n in edges if target == r.site)
+        assert r.moves_out == sum(n for source, _, n in edges if source == r.site)
+
+
+@pytest.mark.parametrize("edges", [
+    [], [("a", "b", 1), ("b", "a", 1)], [("a", "b", 3), ("a", "c", 1), ("c", "d", 1)], [("a", "a", 1), ("b", "c", 5), ("c", "b", 1), ("c", "a", 1)]])
+def test_ranks_of_odd_graphs(spark, edges):
+    nodes = ["a", "b", "c", "d"]
+    got = page_rank(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                    spark.createDataFrame(edges, "source string, target string, weight long"))
+    assert {r.node: r["rank"] for r in got.collect()} == pytest.approx(solved_ranks(nodes, edges), rel=1e-4)
+
+
+def test_no_lines_no_ranks(spark, tables):
+    assert visitors.site_rank(spark, tables(weblog_lines=([("short",)], "line string"))).collect() == []
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_profile_matches_its_sql(spark, dataset):
+    df = profile.table_profile(spark, data_dir(dataset))
+    assert bag(df.collect()) == bag(duck(data_dir(dataset)).execute(profile.TABLE_PROFILE_SQL).fetchall())
+
+
+def test_profile_of_odd_columns(spark):
+    df = spark.createDataFrame([("a", None), ("A", None), ("a ", None), ("", None), ("a", None)], "`x.y` string, n int")
+    assert bag(profile.profile(df, "t").collect()) == bag([("t", "x.y", 5, 0, 4, 2), ("t", "n", 5, 5, 0, 0)])
+    assert bag(profile.profile(df.limit(0), "t").collect()) == bag([("t", "x.y", 0, 0, 0, 0), ("t", "n", 0, 0, 0, 0)])
