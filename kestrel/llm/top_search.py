@@ -21,8 +21,8 @@ from kestrel.sources.tables import read_table
 
 SCALE = 256
 BEST = 5
-#: Quantized components stay below this, so that sums of products fit 64 bits.
-MAX_CODE = 2**26
+#: Largest score; larger ones are reported as this.
+MAX_SCORE = 2**63 - 1
 #: Vectors in a block of the index; queries sent to the tasks at once; queries scored together.
 BLOCK_VECTORS = 4096
 QUERY_BLOCK = 50_000
@@ -36,20 +36,34 @@ INDEX = "ids binary, n_dims int, segments array<struct<places: binary, codes: bi
 def quantized(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """(vec_id, codes): floor(256 x) of every component.
 
-    Leaves out rows without an id, and vectors that are NULL or have a NULL, non-finite or huge component.
+    Leaves out rows without an id, and vectors that are NULL or have a NULL or non-finite component.  Codes are
+    whole numbers kept as doubles, which hold them exactly at any magnitude.
     """
-    usable = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < MAX_CODE / SCALE))
-    codes = F.transform(embedding, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    scaled = lambda x: x.cast("double") * SCALE
+    usable = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(scaled(x)) < float("inf")))
+    codes = F.transform(embedding, lambda x: F.when(F.abs(scaled(x)) < 2.0**53, F.floor(scaled(x)).cast("double")).otherwise(scaled(x)))
     return vectors.where(F.col(vec_id).isNotNull() & usable).select(F.col(vec_id).cast("long").alias("vec_id"), codes.alias("codes"))
 
 
+def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of two matrices of whole numbers, in 64 bits where they surely fit, else in Python's."""
+    reach = np.maximum(np.abs(a).max(1, initial=1), np.abs(b).max(1, initial=1))
+    small = reach < 2.0**31 / max(1, a.shape[1]) ** 0.5
+    scores = np.empty(len(a), np.int64)
+    scores[small] = np.einsum("ij,ij->i", a[small].astype(np.int64), b[small].astype(np.int64))
+    for row in np.flatnonzero(~small):
+        score = sum(int(x) * int(y) for x, y in zip(a[row], b[row]))
+        scores[row] = max(-MAX_SCORE, min(MAX_SCORE, score))
+    return scores
+
+
 def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, codes) of a batch, for each length of its vectors."""
     ids, lists = np.asarray(batch.column(0)), batch.column(1)
     lengths = np.diff(np.asarray(lists.offsets))
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        yield ids[rows], np.asarray(lists.take(pa.array(rows)).flatten(), np.int32).reshape(len(rows), length)
+        yield ids[rows], np.asarray(lists.take(pa.array(rows)).flatten(), float).reshape(len(rows), length)
 
 
 def build_index(codes: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def build_index(codes: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, BLOCK_VECTORS):
                 for ids, matrix in _matrices(batch.slice(start, BLOCK_VECTORS)):
                     values = matrix.ravel()
-                    impacts = np.frexp(np.abs(values).astype(float))[1]
+                    impacts = np.frexp(np.abs(values))[1]
                     segments = []
                     for impact in np.unique(impacts[impacts > 0])[::-1]:
                         places = np.flatnonzero(impacts == impact).astype(np.int32)
@@ -123,18 +137,18 @@ def _search_block(index: DataFrame, ids: np.ndarray, codes: np.ndarray, k: int)
             parts = []
             for segment in row["segments"]:
                 part = np.zeros((len(vector_ids), row["n_dims"]))
-                part.ravel()[np.frombuffer(segment["places"], np.int32)] = np.frombuffer(segment["codes"], np.int32)
+                part.ravel()[np.frombuffer(segment["places"], np.int32)] = np.frombuffer(segment["codes"])
                 parts.append(part)
-            vectors = sum(parts, np.zeros((len(vector_ids), row["n_dims"]))).astype(np.int64)
+            vectors = sum(parts, np.zeros((len(vector_ids), row["n_dims"])))
             for t in tiles:
                 tile, names = queries[t:t + QUERY_TILE], query_ids[t:t + QUERY_TILE]
                 q, v, s = best[t]
                 least = np.full(len(tile), -np.inf)
                 full = np.flatnonzero(np.bincount(q, minlength=len(tile)) == k)
                 least[full] = s[np.searchsorted(q, full, "right") - 1]
-                possible = possible_members(tile.astype(float), parts, names[:, None] == vector_ids, least, k)
+                possible = possible_members(tile, parts, names[:, None] == vector_ids, least, k)
                 new_q, at = np.nonzero(possible)
-                exact = np.einsum("ij,ij->i", tile[new_q], vectors[at])
+                exact = exact_scores(tile[new_q], vectors[at])
                 best[t] = _best(np.r_[q, new_q], np.r_[v, vector_ids[at]], np.r_[s, exact], k)
         for t, (q, v, s) in best.items():
             yield pa.record_batch([pa.array(x) for x in (query_ids[t + q], v, s)], ["query_id", "vec_id", "score"])
@@ -145,7 +159,7 @@ def _search_block(index: DataFrame, ids: np.ndarray, codes: np.ndarray, k: int)
 def search(vectors: DataFrame, queries: DataFrame, k: int = BEST, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k largest inner products, ties to smaller ids.
 
-    A query never finds rows with its own id.  Vectors are compared if they have equally many components.
+    A query never finds rows with its own id.  Scores beyond 64 bits count as the largest that fit.  Vectors are compared if they have equally many components.
     Repeated queries count once per id.  Queries travel to the index in blocks of bounded size.
     """
     spark = vectors.sparkSession
@@ -157,7 +171,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = BEST, vec_id: str =
 
     def answered(n: int) -> DataFrame:
         rows = waiting.pop(n)
-        codes = np.array([r.codes for r in rows], np.int64).reshape(len(rows), n)
+        codes = np.array([r.codes for r in rows], float).reshape(len(rows), n)
         return staged(_search_block(index, np.array([r.vec_id for r in rows], np.int64), codes, k), "found")
 
     for row in asked.toLocalIterator():
