@@ -2,8 +2,8 @@
 
 A run of five words is an anchor if the least hash among its pairs of neighbouring words belongs to the
 first or the last pair.  That depends on the run alone, so a passage has the same anchors in every document,
-whatever stands around it, and equal anchors at matching positions show where two documents agree.  The least
-hashes of a document's anchors are its fingerprint, which tells how alike whole documents are.
+whatever stands around it, and equal anchors at matching positions show where two documents agree.  The share
+of common anchors tells how alike whole documents are; the least hashes of the anchors are a short fingerprint.
 """
 
 from __future__ import annotations
@@ -55,13 +55,13 @@ def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of common anchors (Jaccard), from the least hashes of both; 1 if neither text has any."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect(F.col(a), F.col(b)), union))
-    return F.when(F.size(union) == 0, 1.0).otherwise(common / F.greatest(F.size(union), F.lit(1)))
+    """Share of common hashes among all different ones of two texts' anchors (Jaccard); 1 if neither has any."""
+    common = F.size(F.array_intersect(F.col(a)["hash"], F.col(b)["hash"]))
+    union = F.size(F.array_union(F.col(a)["hash"], F.col(b)["hash"]))
+    return F.when(union == 0, 1.0).otherwise(common / F.greatest(union, F.lit(1)))
 
 
-def as_text(anchors: str) -> Column:
+def as_text(anchors: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits per hash."""
     return F.array_join(F.transform(anchors, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
@@ -110,12 +110,12 @@ def edited(text: Column, other: Column) -> Column:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: anchors and fingerprints of its text and of an edited copy, and how alike they and the next document's are."""
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_anchors(docs, "text", "sketch"), "doc_id", ["text", "sketch"])
-    # All anchors take more room than the text, so they are taken from it again instead of being shuffled.
-    rows = with_placed_anchors(rows, "text", "anchors")
-    rows = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), "anchors", "sketch", "next_sketch",
-                       edited(F.col("text"), F.col("next_text")).alias("edited"))
-    return with_placed_anchors(rows, "edited", "edited_anchors").withColumn("edited_sketch", sketch("edited_anchors")).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text("sketch").alias("fingerprint"),
-        as_text("edited_sketch").alias("edited_fingerprint"), likeness("sketch", "edited_sketch").alias("near_edited"),
-        likeness("sketch", "next_sketch").alias("near_next"), "anchors", "edited_anchors")
+    # Anchors take more room than texts, so only texts are shuffled.
+    rows = with_next(docs, "doc_id", ["text"]).withColumn("edited", edited(F.col("text"), F.col("next_text")))
+    for text in ("text", "next_text", "edited"):
+        rows = with_placed_anchors(rows, text, f"{text}_anchors")
+    return rows.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(sketch("text_anchors")).alias("fingerprint"), as_text(sketch("edited_anchors")).alias("edited_fingerprint"),
+        likeness("text_anchors", "edited_anchors").alias("near_edited"), likeness("text_anchors", "next_text_anchors").alias("near_next"),
+        F.col("text_anchors").alias("anchors"), "edited_anchors")
