@@ -18,7 +18,7 @@ def test_search_equals_brute_force(spark, docs):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.3, 8)]) for i in range(300)]
     rows += [(300, rows[0][1]), (301, rows[0][1]), (302, None), (303, [None] * 8), (304, [math.nan] * 8),
-             (305, [math.inf] * 8), (306, [0.5, 0.5]), (307, [0.0] * 8), (None, rows[1][1])]
+             (305, [math.inf] * 8), (350, [-3e6] + [0.1] * 7), (351, [2e5] * 8), (352, [4e6, -1.0] * 4), (306, [0.5, 0.5]), (307, [0.0] * 8), (None, rows[1][1])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = top_search.search(df, df.where("vec_id % 50 = 0 OR vec_id = 306")).collect()
     usable = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in rows
@@ -90,6 +90,27 @@ def test_shards_are_even_and_numbered(docs, odd_rows):
     assert packing.pack(docs(rows).limit(0)).collect() == []
 
 
+def test_a_group_that_fits_a_shard_stays_whole(docs):
+    rows = [(i, f"text {i} " * (i % 50)) for i in range(3000)]
+    rows += [(10_000 * g + i, f"copy {g} " * 20) for g in range(1, 6) for i in range(60 * g)]
+    homes, loads = defaultdict(set), Counter()
+    for r in packing.pack(docs(rows), shards=8).collect():
+        loads[r.shard] += r["size"]
+        homes[r.doc_id // 10_000].add(r.shard)
+    assert all(len(homes[g]) == 1 for g in range(1, 6))
+    assert max(loads.values()) < 1.02 * min(loads.values())
+
+
+def test_likeness_counts_all_anchors(spark, docs, tmp_path):
+    fill = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, fill("a", 3000) + " " + fill("s", 1000)), (2, fill("b", 500) + " " + fill("s", 1000)), (3, None), (4, "")]
+    docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in syncmers.document_fingerprints(spark, str(tmp_path)).collect()}
+    one, two = ({a.hash for a in got[i].anchors} for i in (1, 2))
+    assert got[1].near_next == len(one & two) / len(one | two) and abs(got[1].near_next - 1000 / 4500) < 0.03
+    assert got[3].near_next == 1 and got[4].near_next == 0 and got[3].fingerprint == got[4].fingerprint == ""
+
+
 def test_suffix_tree_prefers_held_out_text_of_its_language(docs, odd_rows):
     rng = np.random.default_rng(2)
     make = lambda parts: " ".join("".join(rng.choice(parts, 3)) for _ in range(80))
