@@ -5,17 +5,16 @@ from the last letters of the word before, which tell its language.  A longer con
 if its next-letter distribution diverges from its parent's by more than its extra parameters are worth.
 A letter's probability comes from the longest state that ends at it, smoothed towards shorter ones.  A word
 ends with a space and a text with a line break, so a word's probability is the product over its letters.
-What follows a word's first letters is also predicted as a whole, from counts of the frequent words that start
+What follows a word's first letters is also predicted as a whole, from counts of the words that start
 with them; these counts are smoothed towards the probability of the single letters.
 
-Tokens are split, coded and summed as whole Arrow arrays; Python sees each distinct word of a batch once.
-
-A unigram score of the same tokens serves as a yardstick.
+Tree and counts are tables that grow with the corpus.  Every different symbol of the texts is scored once, by
+joins, and the texts then add up the scores of their symbols.  A unigram score of the same tokens serves as
+a yardstick.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import log10
 
@@ -33,23 +32,22 @@ DEPTH = 6
 #: So many first letters of a word are predicted across the word's start, from so many letters before it.
 HEAD, TAIL = 3, 2
 END = "\n"
-#: Stands for all letters that a state has not seen; a tab is in no word.
-OTHER = "\t"
-#: Words with more than this share of all tokens are frequent; there can be no more than its inverse.
+#: Between the last letters of one word and the first of the next; it is in no word.
+JOINT = "\t"
+#: Symbols with more than this share of all are frequent; there can be no more than its inverse.
 FREQUENT_SHARE = 2e-7
-#: Letter counts that the tree may hold; beyond it the states that diverge least go.
-MAX_TREE_ENTRIES = 1_500_000
-CACHE_ENTRIES = 500_000
-#: Texts whose tokens are in memory at the same time.
+#: Texts whose symbols are in memory at the same time, and letters sent on at once.
 SLICE_ROWS = 2048
+STEP_ROWS = 100_000
 BASE_COUNT = 0.1
 
 
-class Tokens:
-    """The tokens of some texts as codes: words with A-Z lower-cased, and one end a text.
+class Symbols:
+    """What some texts consist of: tokens, each followed by its joint with the token before.
 
-    ``codes`` are places in ``words``, ``starts`` the place of each text's first token.  ``pairs`` has, for
-    every token, the code of the letters around its start: the last ones of the word before and its own first.
+    Tokens are words with A-Z lower-cased, and one end a text.  A joint holds the last letters of the word
+    before, JOINT, and the token's first letters.  ``codes`` are places in ``names``, ``starts`` the place of
+    each text's first symbol.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -59,288 +57,194 @@ class Tokens:
         full = codes != pc.index(words, "").as_py()  # outer white space leaves empty words
         offsets = np.asarray(lists.offsets)
         starts = np.concatenate([[0], np.cumsum(full)])[offsets - offsets[0]]
-        self.codes = np.insert(codes[full], starts[1:], len(words))
-        self.words = pa.concat_arrays([words, pa.array([END])])
-        self.starts = starts[:-1] + np.arange(len(texts))
+        codes = np.insert(codes[full], starts[1:], len(words))
+        starts = starts[:-1] + np.arange(len(texts))
         heads = pc.utf8_slice_codeunits(pc.binary_join_element_wise(words, " ", ""), 0, HEAD)
-        self.heads = pa.concat_arrays([heads, pa.array([END])]).dictionary_encode()
-        self.tails = pa.concat_arrays([pc.utf8_slice_codeunits(words, -TAIL), pa.array([""])]).dictionary_encode()
-        before = np.roll(np.asarray(self.tails.indices)[self.codes], 1).astype(np.int64)
-        before[self.starts] = self.tails.indices[-1].as_py()  # no word stands before the first
-        self.pairs = before * len(self.heads.dictionary) + np.asarray(self.heads.indices)[self.codes]
-
-    def around(self, pairs: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The letters before and after a word's start, of each code in ``pairs``."""
-        tails, heads = np.divmod(np.asarray(pairs), len(self.heads.dictionary))
-        return self.tails.dictionary.take(pa.array(tails)), self.heads.dictionary.take(pa.array(heads))
-
-
-def slices(batch: pa.Array) -> Iterator[pa.Array]:
+        heads = pa.concat_arrays([heads, pa.array([END])]).dictionary_encode()
+        tails = pa.concat_arrays([pc.utf8_slice_codeunits(words, -TAIL), pa.array([""])]).dictionary_encode()
+        before = np.roll(np.asarray(tails.indices)[codes], 1).astype(np.int64)
+        before[starts] = tails.indices[-1].as_py()  # no word stands before the first
+        joints = pa.array(before * len(heads.dictionary) + np.asarray(heads.indices)[codes]).dictionary_encode()
+        tail, head = np.divmod(np.asarray(joints.dictionary), len(heads.dictionary))
+        names = pc.binary_join_element_wise(tails.dictionary.take(pa.array(tail)), heads.dictionary.take(pa.array(head)), JOINT)
+        self.names = pa.concat_arrays([words, pa.array([END]), names])
+        self.codes = np.column_stack([codes, len(words) + 1 + np.asarray(joints.indices)]).ravel()
+        self.starts = 2 * starts
+
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.codes))
+
+
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
     return (batch.slice(start, SLICE_ROWS) for start in range(0, len(batch), SLICE_ROWS))
 
 
-def head_steps(tail: str, head: str) -> list[tuple[str, str]]:
-    """(context, letter) along a word's first letters, after the last letters of the word before."""
-    joined = f"{tail}^{head}"
-    return [(joined[:i], joined[i]) for i in range(len(tail) + 1, len(joined))]
-
+def steps(symbol: str) -> Iterator[tuple[str, str]]:
+    """(context, letter) along the letters that a symbol stands for.
 
-def rest_steps(token: str) -> list[tuple[str, str]]:
-    """(context, letter) along the other letters of a word and the space that ends it."""
-    token = f"^{token} "
-    return [(token[max(0, i - DEPTH):i], token[i]) for i in range(1 + HEAD, len(token))]
-
-
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """(tail, token, n) over all rows of ``texts`` (text).
-
-    Rows without a tail count tokens: words with A-Z lower-cased, and one end a text.  The others count how
-    often the first letters ``token`` of a word come after the last letters ``tail`` of another.
+    A joint stands for a token's first letters, a token for its other letters and the space that ends it.
     """
+    tail, joint, head = symbol.partition(JOINT)
+    letters, first = (f"{tail}^{head}", len(tail) + 1) if joint else (f"^{symbol} ", 1 + HEAD)
+    return ((letters[max(0, i - DEPTH):i], letters[i]) for i in range(first, len(letters)))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (part for batch in batches for part in slices(batch.column(0))):
-            tokens = Tokens(texts)
-            n = np.bincount(tokens.codes, minlength=len(tokens.words))
-            words = tokens.words.filter(pa.array(n > 0))
-            pairs = pa.array(tokens.pairs).value_counts()
-            tails, heads = tokens.around(pairs.field(0))
-            yield pa.record_batch([
-                pa.concat_arrays([pa.nulls(len(words), pa.string()), tails]), pa.concat_arrays([words, heads]),
-                pa.concat_arrays([pa.array(n[n > 0]), pairs.field(1)])], ["tail", "token", "n"])
 
-    return texts.mapInArrow(counted, "tail string, token string, n long").groupBy("tail", "token").agg(F.sum("n").alias("n"))
+def count_symbols(texts: DataFrame) -> DataFrame:
+    """(symbol, n, seen) over ``texts`` (text, training): occurrences in the training texts and in all."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch)):
+            symbols = Symbols(part.column(0))
+            training = np.repeat(np.asarray(part.column(1).to_numpy(zero_copy_only=False), bool), symbols.lengths())
+            n, seen = (np.bincount(codes, minlength=len(symbols.names)) for codes in (symbols.codes[training], symbols.codes))
+            yield pa.record_batch([symbols.names, pa.array(n), pa.array(seen)], ["symbol", "n", "seen"]).filter(pa.array(seen > 0))
 
-def _letter_counts(counts: DataFrame) -> DataFrame:
-    """(context, letter, n) for the contexts of every length that occur."""
+    return texts.mapInArrow(counted, "symbol string, n long, seen long").groupBy("symbol").agg(
+        F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
 
-        def rows() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([s[0] for s in found], pa.string()), pa.array([s[1] for s in found], pa.string()),
-                                    pa.array(found.values(), pa.int64())], ["context", "letter", "n"])
+def _spelled(counts: DataFrame) -> DataFrame:
+    """(key, context, letter, n): the steps of every symbol, with its hash and its count."""
 
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, kinds = ["key", "context", "letter", "n"], (pa.int64(), pa.string(), pa.string(), pa.int64())
+        rows: list[tuple] = []
+        full = lambda: pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
         for batch in batches:
-            for tail, token, n in zip(*(c.to_pylist() for c in batch.columns)):
-                for step in rest_steps(token) if tail is None else head_steps(tail, token):
-                    found[step] += n
-            if len(found) > CACHE_ENTRIES:
-                yield rows()
-                found.clear()
-        yield rows()
-
-    longest = counts.select("tail", "token", "n").mapInArrow(counted, "context string, letter string, n long").groupBy(
-        "context", "letter").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.sequence(F.lit(0), F.char_length("context"))).alias("length")
-    return longest.select("context", "letter", "n", lengths).groupBy(
-        F.expr("right(context, length)").alias("context"), "letter").agg(F.sum("n").alias("n"))
+            for key, symbol, n in zip(*(c.to_pylist() for c in batch.columns)):
+                for context, letter in steps(symbol):
+                    rows.append((key, context, letter, n))
+                    if len(rows) == STEP_ROWS:
+                        yield full()
+                        rows.clear()
+        if rows:
+            yield full()
 
+    return counts.select("key", "symbol", "n").mapInArrow(spelled, "key long, context string, letter string, n long")
 
-def grow_tree(token_counts: DataFrame, max_entries: int = MAX_TREE_ENTRIES) -> DataFrame:
-    """(context, letter, n) of the states: contexts that pass the divergence test, and the empty one.
 
-    Twice the count times the Kullback-Leibler divergence from the parent must exceed the number of the
-    state's letters times the logarithm of all counts.
+def tree_states(counts: DataFrame) -> DataFrame:
+    """(context, total, kinds) of the states among the contexts of ``counts`` (context, letter, n).
+
+    States are the empty context and those that pass the divergence test: twice the count times the
+    Kullback-Leibler divergence from the parent must exceed the number of the context's letters times the
+    logarithm of all counts.
     """
-    counts = staged(_letter_counts(token_counts), "letter-counts")
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
-    own = counts.join(totals, "context").withColumn("parent", F.expr("substring(context, 2)"))
-    parents = own.select(F.col("context").alias("parent"), "letter", (F.col("n") / F.col("total")).alias("expected"))
-    share = F.col("n") / F.col("total")
-    all_counts = token_counts.agg(F.sum("n")).first()[0] or 1
-    gains = own.where("context <> ''").join(parents, ["parent", "letter"]).groupBy("context").agg(
-        (2 * F.sum(F.col("n") * F.log(share / F.col("expected"))) - F.count("*") * float(np.log(all_counts))).alias("gain"),
-        F.count("*").alias("entries")).where("gain > 0")
-    gains = staged(gains, "tree-gains")
-    entries = gains.agg(F.sum("entries")).first()[0] or 0
-    if entries > max_entries:
-        least = gains.approxQuantile("gain", [1 - max_entries / entries / 2], 0.001)[0]
-        gains = gains.where(F.col("gain") >= least)
-    return counts.join(gains.select("context"), "context", "left_semi").union(counts.where("context = ''"))
-
-
-def log_chances(states: dict[str, dict[str, int]]) -> dict[str, float]:
-    """log10 probability of each letter after each state, keyed by both joined.
+    seen = counts.where("n > 0")
+    totals = seen.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    own = seen.join(totals, "context").select(
+        "context", "letter", "n", (F.col("n") / F.col("total")).alias("share"), F.expr("substring(context, 2)").alias("parent"))
+    parents = own.select(F.col("context").alias("parent"), "letter", F.col("share").alias("expected"))
+    all_counts = seen.where("context = ''").agg(F.sum("n")).first()[0] or 1
+    gain = 2 * F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))) - F.count("*") * float(np.log(all_counts))
+    apart = own.where("context <> ''").join(parents, ["parent", "letter"]).groupBy("context").agg(gain.alias("gain")).where("gain > 0")
+    return totals.join(apart, "context", "left_semi").union(totals.where("context = ''"))
+
+
+def letter_chances(spelled: DataFrame) -> DataFrame:
+    """(context, letter, chance) for every step in ``spelled``: the letter's probability in the longest state.
 
     A state's counts are smoothed towards the next shorter state, in proportion to its number of different
-    letters.  A state joined with OTHER has the factor for letters that it has not seen.
+    letters; contexts that are no states pass on what the shorter one says.  Going from short to long contexts, each
+    row meets at most one letter's successors, so no join has a hot key.
     """
-    known: dict[str, float] = {OTHER: log10(1 / 0x110000)}
-    for state in sorted(states, key=len):
-        counts = states[state]
-        kinds, total = len(counts), sum(counts.values())
-        shorter = {letter: chance(known, state[1:], letter) if state else known[OTHER] for letter in counts}
-        known |= {state + letter: log10((n + kinds * 10 ** shorter[letter]) / (total + kinds))
-                  for letter, n in counts.items()}
-        known[state + OTHER] = log10(kinds / (total + kinds)) + (0 if state else known[OTHER])
-    return known
-
-
-def chance(known: dict[str, float], context: str, letter: str) -> float:
-    """log10 probability of a letter: from the longest suffix of ``context`` that is a state."""
-    factor = 0.0
-    while (found := known.get(context + letter)) is None:
-        factor += known.get(context + OTHER, 0.0)
-        if not context:
-            return factor
-        context = context[1:]
-    return factor + found
-
-
-def letters_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters of all words in a row as numbers, the word of each letter and its place in the word."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return letters, np.repeat(np.arange(len(words)), lengths), np.arange(len(letters)) - first
-
-
-def step_keys(letters: np.ndarray, at: np.ndarray, before: np.ndarray, letter: int | None = None) -> list[np.ndarray]:
-    """64-bit hashes of the letters ``at`` with 0 to DEPTH letters before them, as far as ``before`` reaches.
-
-    With ``letter``, that one stands in the place of the last.
+    longest = spelled.groupBy("context", "letter").agg(F.sum("n").alias("n"))
+    lengths = F.explode(F.sequence(F.lit(0), F.char_length("context"))).alias("length")
+    counts = staged(longest.select("context", "letter", "n", lengths).groupBy(
+        F.expr("right(context, length)").alias("context"), "letter").agg(F.sum("n").alias("n")), "letter-counts")
+    rows = staged(counts.join(tree_states(counts), "context", "left"), "tree")
+    smoothed = F.when(F.col("total").isNull(), F.col("shorter")).otherwise(
+        (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds"))).alias("chance")
+    levels = [staged(rows.where("context = ''").withColumn("shorter", F.lit(1 / 0x110000)).select("context", "letter", smoothed), "chances")]
+    for length in range(1, DEPTH + 1):
+        shorter = levels[-1].select(F.col("context").alias("parent"), "letter", F.col("chance").alias("shorter"))
+        here = rows.where(F.char_length("context") == length).withColumn("parent", F.expr("substring(context, 2)"))
+        levels.append(staged(here.join(shorter, ["parent", "letter"]).select("context", "letter", smoothed), "chances"))
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.union(level)
+    return found
+
+
+def symbol_scores(counts: DataFrame) -> DataFrame:
+    """(key, seen, known, base, score) of every symbol; ``counts``: the result of ``count_symbols`` with hashes as key.
+
+    Joints have the score of their letters.  A token's count among those with the same first letters is
+    smoothed towards the score of its other letters, in proportion to the number of different such tokens.
     """
-    key = letters[at] if letter is None else np.full(len(at), letter, np.uint64)
-    keys = [key]
-    for back in range(1, DEPTH + 1):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + np.where(before >= back, letters[at - np.minimum(before, back)] + np.uint64(1), 0)
-        keys.append(key)
-    return keys
-
-
-class SuffixTree:
-    """Scores letters with the result of ``log_chances``, held as sorted hashes and their values."""
-
-    def __init__(self, known: dict[str, float]) -> None:
-        steps = list(known)
-        letters, _, place = letters_of(steps)
-        last = np.flatnonzero(np.append(place[1:], 0) == 0)
-        keys = np.stack(step_keys(letters, last, place[last]))[place[last], np.arange(len(last))]
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.fromiter(known.values(), np.float32, len(known))[order]
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key; not a number where the tree has none."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], np.nan)
-
-    def chances(self, letters: np.ndarray, at: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 probability of the letters ``at`` after the ``before`` ones, from the longest state that has seen them."""
-        before = np.minimum(before, DEPTH)
-        seen, unseen = step_keys(letters, at, before), step_keys(letters, at, before, ord(OTHER))
-        chance, left = np.zeros(len(at)), np.arange(len(at))
-        for length in range(DEPTH, -1, -1):
-            here = left[before[left] >= length]
-            found = self.find(seen[length][here])
-            other = here[np.isnan(found)]
-            chance[here] += np.nan_to_num(found)
-            chance[other] += np.nan_to_num(self.find(unseen[length][other]))  # 0 if the context is no state
-            left = np.concatenate([left[before[left] < length], other])
-        return chance
-
-    def spelled(self, words: list[str]) -> np.ndarray:
-        """log10 probability of the letters in the ``rest_steps`` of each word; equal steps are scored once."""
-        letters, word, place = letters_of([f"^{word} " for word in words])
-        at = np.flatnonzero(place > HEAD)
-        keys = pa.array(step_keys(letters, at, place[at])[-1]).dictionary_encode()
-        codes = np.asarray(keys.indices)
-        example = np.zeros(len(keys.dictionary), np.int64)
-        example[codes] = at
-        return np.bincount(word[at], self.chances(letters, example, place[example])[codes], len(words))
-
-    def starts(self, tokens: Tokens) -> np.ndarray:
-        """log10 probability of each token's first letters after the last ones of the token before."""
-        pairs = pa.array(tokens.pairs).dictionary_encode()
-        tails, heads = tokens.around(pairs.dictionary)
-        letters, pair, place = letters_of(pc.binary_join_element_wise(tails, heads, "^").to_pylist())
-        at = np.flatnonzero(place > np.asarray(pc.utf8_length(tails))[pair])
-        return np.bincount(pair[at], self.chances(letters, at, place[at]), len(tails))[np.asarray(pairs.indices)]
-
-    def rests(self, tokens: Tokens, n: np.ndarray, heads: pa.Table) -> np.ndarray:
-        """log10 probability of what follows the first letters of each distinct word; ``n``: its frequent count."""
-        spelled = self.spelled(tokens.words.to_pylist())
-        total, counted, kinds = (looked_up(tokens.heads.dictionary, heads, "head", name)[np.asarray(tokens.heads.indices)]
-                                 for name in ("total", "counted", "kinds"))
-        # Rare words, and one more for every frequent word, are the weight of the letters.
-        weight = np.where(kinds > 0, total - counted + kinds, 1.0)
-        with np.errstate(divide="ignore"):
-            mixed = np.logaddexp(np.log(n), np.log(weight) + np.log(10) * spelled)
-        return (mixed - np.log(np.where(kinds > 0, total + kinds, 1.0))) / np.log(10)
-
-
-def looked_up(keys: pa.Array, table: pa.Table, key: str, value: str) -> np.ndarray:
-    """The ``value`` of each of ``keys`` in a table of distinct keys; 0 if absent."""
-    column = lambda name: pa.concat_arrays([*table.column(name).chunks, pa.nulls(0, table.schema.field(name).type)])
-    found = column(value).take(pc.index_in(keys, column(key)))
-    return np.asarray(pc.fill_null(found, 0)).astype(float)
-
-
-def _first_scores(text: Column, tree, frequent, heads) -> Column:
-    """Per text: its tokens, its score, the yardstick's part of frequent tokens, and hashes of the others."""
-
-    def parts(texts: pa.Array, model: SuffixTree) -> pa.StructArray:
-        tokens = Tokens(texts)
-        n = looked_up(tokens.words, frequent.value, "token", "n")
-        score = model.starts(tokens) + model.rests(tokens, n, heads.value)[tokens.codes]
-        log_counts = np.log10(n + BASE_COUNT)
-        rare = n == 0
-        hashes = np.zeros(len(n), np.uint64)
-        hashes[rare] = [xxhash.xxh64_intdigest(word, 42) for word in tokens.words.filter(pa.array(rare)).to_pylist()]
-        others = rare[tokens.codes]
-        each = lambda values: np.add.reduceat(values, tokens.starts)
-        n_others = each(others.astype(np.int64))
-        n_tokens = np.diff(tokens.starts, append=len(tokens.codes))
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_others)]), pa.int32()),
-                                         pa.array(hashes[tokens.codes[others]].view(np.int64)))
-        return pa.StructArray.from_arrays(
-            [pa.array(n_tokens), pa.array(n_tokens - n_others), pa.array(each(score)),
-             pa.array(each(np.where(others, 0.0, log_counts[tokens.codes]))), lists],
-            ["n_tokens", "n_frequent", "score", "base", "others"])
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_frequent:bigint,score:double,base:double,others:array<bigint>>")
+    spelled = staged(_spelled(counts), "steps")
+    letters = spelled.join(letter_chances(spelled), ["context", "letter"]).groupBy("key").agg(F.sum(F.log10("chance")).alias("letters"))
+    is_joint = F.contains("symbol", F.lit(JOINT))
+    head = F.when(F.col("symbol") == END, END).when(~is_joint, F.left(F.concat("symbol", F.lit(" ")), F.lit(HEAD)))
+    found = counts.join(letters, "key", "left").select(
+        "key", "seen", "n", is_joint.alias("joint"), head.alias("head"), F.coalesce("letters", F.lit(0.0)).alias("letters"))
+    heads = counts.where(~is_joint).groupBy(head.alias("head")).agg(
+        F.sum("n").alias("total"), F.greatest(F.count_if(F.col("n") > 0), F.lit(1)).alias("kinds"))
+    # The power of a very long word is 0, so its logarithm is not taken from it.
+    mixed = F.when(F.col("n") > 0, F.log10(F.col("n") + F.col("kinds") * F.pow(F.lit(10.0), "letters"))).otherwise(
+        F.log10("kinds") + F.col("letters")) - F.log10(F.col("total") + F.col("kinds"))
+    return found.join(heads, "head", "left").select(
+        "key", "seen", (~F.col("joint") & (F.col("n") > 0)).cast("long").alias("known"),
+        F.when(F.col("joint"), 0.0).otherwise(F.log10(F.col("n") + BASE_COUNT)).alias("base"),
+        F.when(F.col("joint"), F.col("letters")).otherwise(mixed).alias("score"))
+
+
+def _first_scores(text: Column, frequent) -> Column:
+    """Per text: its tokens, the sums over its frequent symbols, and the hashes of the others."""
+
+    def parts(texts: pa.Array, keys: np.ndarray, values: dict[str, np.ndarray]) -> pa.StructArray:
+        symbols = Symbols(texts)
+        hashes = np.fromiter(map(symbol_key, symbols.names.to_pylist()), np.uint64, len(symbols.names)).view(np.int64)
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        missing = keys[at] != hashes
+        each = lambda found: pa.array(np.add.reduceat(found[symbols.codes], symbols.starts))
+        others = missing[symbols.codes]
+        ends = np.cumsum(np.add.reduceat(others.astype(np.int64), symbols.starts))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes[symbols.codes[others]]))
+        sums = {name: each(np.where(missing, 0, value[at])) for name, value in values.items()}
+        return pa.StructArray.from_arrays([pa.array(symbols.lengths() // 2), *sums.values(), lists], ["n_tokens", *sums, "others"])
+
+    @F.arrow_udf("struct<n_tokens:bigint,known:bigint,base:double,score:double,others:array<bigint>>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([parts(part, tree.value) for part in slices(texts)])
+            yield pa.concat_arrays([parts(part, *frequent.value) for part in slices(texts)])
 
     return scored(text)
 
 
+def symbol_key(symbol: str) -> int:
+    """The hash that Spark's xxhash64 gives, unsigned."""
+    return xxhash.xxh64_intdigest(symbol, 42)
+
+
 def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, training, n_tokens, n_known, train_tokens, base_score, score) per row of ``df``.
 
     Learns from the rows for which ``training`` holds.  Scores are log10 probabilities of the whole text;
-    NULL and empty texts consist of the end token.  Frequent words are few and travel to the texts; the
-    counts of all others are joined.  Without training rows every token is unknown.
+    NULL and empty texts consist of the end token.  The scores of frequent symbols, which are few, travel to the
+    texts; those of all others are joined.  Without training rows every token is unknown.
     """
-    context = df.sparkSession.sparkContext
     chosen = F.coalesce(training, F.lit(False))
-    counts = staged(count_tokens(df.where(chosen).select(F.col(text).alias("text"))), "token-counts")
-    tokens = counts.where("tail IS NULL")
-    total, kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    limit = total * FREQUENT_SHARE
-    frequent = context.broadcast(tokens.where(F.col("n") > limit).select("token", "n").toArrow())
-    often = F.when(F.col("n") > limit, F.col("n"))
-    head = F.when(F.col("token") == END, END).otherwise(F.left(F.concat("token", F.lit(" ")), F.lit(HEAD)))
-    heads = context.broadcast(tokens.groupBy(head.alias("head")).agg(
-        F.sum("n").alias("total"), F.sum(often).alias("counted"), F.count(often).alias("kinds")).where("kinds > 0").toArrow())
-    states: dict[str, dict[str, int]] = {}
-    for row in grow_tree(counts).toLocalIterator():
-        states.setdefault(row.context, {})[row.letter] = row.n
-    tree = context.broadcast(SuffixTree(log_chances(states)))
-    del states  # the executors' copy is enough
+    counts = staged(count_symbols(df.select(F.col(text).alias("text"), chosen.alias("training"))).withColumn(
+        "key", F.xxhash64("symbol")), "symbol-counts")
+    total, kinds, seen = counts.agg(*(F.coalesce(c, F.lit(0)) for c in (
+        F.sum(F.when(~F.contains("symbol", F.lit(JOINT)), F.col("n"))),
+        F.count_if((F.col("n") > 0) & ~F.contains("symbol", F.lit(JOINT))), F.sum("seen")))).first()
+    scores = staged(symbol_scores(counts), "symbol-scores")
+    is_frequent = F.col("seen") > seen * FREQUENT_SHARE
+    sent = scores.where(is_frequent).drop("seen").toArrow().sort_by("key")
+    frequent = df.sparkSession.sparkContext.broadcast(
+        (sent["key"].to_numpy(), {name: sent[name].to_numpy() for name in ("known", "base", "score")}))
     first = staged(df.select(
         F.col(doc_id).alias("doc_id"), chosen.alias("training"), F.monotonically_increasing_id().alias("uid"),
-        _first_scores(F.col(text), tree, frequent, heads).alias("s")).select("doc_id", "training", "uid", "s.*"), "first-scores")
-    rare = tokens.where(F.col("n") <= limit).select(F.xxhash64("token").alias("token"), "n")
-    others = first.select("uid", F.explode("others").alias("token")).join(rare, "token", "left").groupBy("uid").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + BASE_COUNT)).alias("other_base"), F.count("n").alias("other_known"))
+        _first_scores(F.col(text), frequent).alias("s")).select("doc_id", "training", "uid", "s.*"), "first-scores")
+    others = first.select("uid", F.explode("others").alias("key")).join(scores.where(~is_frequent), "key").groupBy("uid").agg(
+        *(F.sum(name).alias(f"other_{name}") for name in ("known", "base", "score")))
+    both = lambda name: F.col(name) + F.coalesce(f"other_{name}", F.lit(0))
     each = log10(total + BASE_COUNT * (kinds + 1))
     return first.drop("others").join(others, "uid", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("n_frequent") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("other_base", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score")
+        "doc_id", "training", "n_tokens", both("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (both("base") - F.col("n_tokens") * each).alias("base_score"), both("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
