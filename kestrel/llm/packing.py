@@ -137,10 +137,16 @@ def with_slots(rows: DataFrame, shards: int, n_rows: int) -> DataFrame:
 
 
 def write_shards(df: DataFrame, path: str, shards: int = SHARDS, text: str = "text", doc_id: str = "doc_id") -> None:
-    """Writes ``df`` to ``path``, one folder ``shard=N`` per shard.  Ids must be unique."""
+    """Writes ``df`` to ``path``, one folder ``shard=N`` per shard.  Ids must be unique.
+
+    The folders are named ``shard_`` if ``df`` has a column ``shard`` of its own.
+    """
     key, = hidden(df, "packed_id")
-    packed = pack(df, shards, text, doc_id).select(F.col("doc_id").alias(key), "shard")
-    df.join(packed, df[doc_id].eqNullSafe(F.col(key))).drop(key).repartition("shard").write.partitionBy("shard").parquet(path)
+    folder = "shard"
+    while folder in {c.lower() for c in df.columns}:
+        folder += "_"
+    packed = pack(df, shards, text, doc_id).select(F.col("doc_id").alias(key), F.col("shard").alias(folder))
+    df.join(packed, df[doc_id].eqNullSafe(F.col(key))).drop(key).repartition(folder).write.partitionBy(folder).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,7 +275,7 @@ def _first_scores(text: Column, frequent) -> Column:
     def parts(texts: pa.Array, keys: np.ndarray, values: dict[str, np.ndarray]) -> pa.StructArray:
         symbols = Symbols(texts)
         hashes = np.fromiter(map(symbol_key, symbols.names.to_pylist()), np.uint64, len(symbols.names)).view(np.int64)
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        at = np.searchsorted(keys, hashes)
         missing = keys[at] != hashes
         each = lambda found: pa.array(np.add.reduceat(found[symbols.codes], symbols.starts))
         others = missing[symbols.codes]
@@ -319,7 +319,9 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", doc_id: str
         "key", "seen", known.alias("known"), base.alias("base"), F.col("score").cast("double").alias("score"))
     is_frequent = F.col("seen") > seen * FREQUENT_SHARE
     sent = scores.where(is_frequent).drop("seen").toArrow().sort_by("key")
-    frequent = context.broadcast((sent["key"].to_numpy(), {name: sent[name].to_numpy() for name in ("known", "base", "score")}))
+    # The last key stands behind all others, so a search always ends at a key.
+    frequent = context.broadcast((np.append(sent["key"].to_numpy(), 2**63 - 1), {
+        name: np.append(sent[name].to_numpy(), 0) for name in ("known", "base", "score")}))
     del sent
     first = staged(df.select(
         F.col(doc_id).alias("doc_id"), chosen.alias("training"), F.monotonically_increasing_id().alias("uid"),
