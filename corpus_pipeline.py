@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import bpe, line_dedup, mixing, simhash, toxicity
-from kestrel.llm.frames import documents, staged
+from kestrel.llm.frames import documents, hidden, staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,11 +24,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, each without the lines that an earlier document holds."""
-    kept = line_dedup.drop_shared_lines(docs, name="kept_lines")
-    return kept.withColumns({"text": F.col("kept_lines.text"),
-                             "n_chars": F.char_length("kept_lines.text").cast(docs.schema["n_chars"].dataType)}
-                            ).select(*docs.columns)
+    """All documents, each without the lines that an earlier document holds; ``n_chars``, if there, follows the text."""
+    lines, = hidden(docs, "kept_lines")
+    kept = line_dedup.drop_shared_lines(docs, name=lines)
+    changed = {"text": F.col(f"{lines}.text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length(f"{lines}.text").cast(docs.schema["n_chars"].dataType)
+    return kept.withColumns(changed).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
