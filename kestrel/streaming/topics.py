@@ -57,7 +57,13 @@ def to_kafka(records: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def deduplicated(records: DataFrame, gap: str = REDELIVERY_GAP) -> DataFrame:
-    """Each record once, however late it is.  ``gap`` must exceed the time between two deliveries."""
+    """Each record once, however late it is.
+
+    In a stream, ``gap`` must exceed the time between two deliveries.  Records that are stored already are
+    compared all at once, which saves a stream of many small batches its state.
+    """
+    if not records.isStreaming:
+        return records.dropDuplicates(ID)
     arrived = records.withColumn("_arrived", F.current_timestamp())
     return arrived.withWatermark("_arrived", gap).dropDuplicatesWithinWatermark(ID).drop("_arrived")
 

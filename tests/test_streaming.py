@@ -213,6 +213,13 @@ def test_weblog_hourly_stream_equals_batch(spark, tmp_path):
     assert bag(got.collect()) == bag(batch.collect())
 
 
+def test_stored_records_are_deduplicated_like_streamed_ones(spark, tmp_path):
+    rows = topic_rows()
+    streamed = replay(spark, tmp_path, rows, TOPIC, topics.deduplicated, "append")
+    stored = topics.deduplicated(spark.createDataFrame(rows + rows[:5], TOPIC))
+    assert bag(stored.select(*topics.ID).collect()) == bag(streamed.select(*topics.ID).collect())
+
+
 def test_values_concatenate_per_batch_in_partition_and_offset_order(spark, tmp_path):
     rows = topic_rows()
     got = replay(spark, tmp_path, rows, TOPIC, topics.deduplicated, "append",
