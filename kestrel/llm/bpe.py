@@ -1,8 +1,9 @@
 """Byte-pair encoding of texts with a published vocabulary, and decoding of the ids.
 
-A word's symbols form a doubly linked list.  Every adjacent pair that has a merge rank waits in a
-priority queue; the lowest rank (leftmost on ties) merges first, and an entry whose pair has changed
-since is skipped.  A word of n symbols costs O(n log n), so very long words stay cheap.
+The adjacent pair with the lowest merge rank (leftmost on ties) merges first.  The ordinary words of many
+texts merge together, as whole arrays: one pair of every word at a time.  A long word's symbols form a doubly
+linked list instead, and its pairs wait in a priority queue; an entry whose pair has changed since is skipped.
+A word of n symbols then costs O(n log n), so very long words stay cheap.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,10 @@ CACHE_ENTRIES = 50_000
 SLICE_BYTES = 1_000_000
 #: Chunks given to the library's splitter at once.
 SPLIT_TOGETHER = 1000
+#: Symbols of the longest words that merge together with others.
+ORDINARY_WORD = 64
+#: Rank of a pair that does not merge.
+NO_MERGE = 1 << 30
 ENCODED = "ids array<int>, decoded string"
 
 
@@ -43,12 +49,19 @@ class Encoder:
         self.vocabulary: dict[str, int] = dict(model["vocab"])
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: s for s, i in [*self.vocabulary.items(), *self.special.items()]}
+        strings = {i: s for s, i in [*self.vocabulary.items(), *self.special.items()]}
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.string())
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[self.vocabulary[left], self.vocabulary[right]] = (
                 rank, self.vocabulary[left + right])
+        found = np.array([(left << 32 | right, rank, merged) for (left, right), (rank, merged) in sorted(self.merges.items())])
+        self.pairs, self.ranks, self.merged = found.reshape(-1, 3).T.copy()
+        one = {ord(s): i for s, i in self.vocabulary.items() if len(s) == 1}
+        end = {ord(s[0]): i for s, i in self.vocabulary.items() if s and s[1:] == self.suffix}
+        self.inner, self.final = np.full((2, max([0, *one, *end]) + 2), -1)
+        self.inner[list(one)], self.final[list(end)] = list(one.values()), list(end.values())
         self.latin_words = regex.compile(next(
             p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
         self.splitter = Tokenizer.from_file(path)
@@ -81,15 +94,54 @@ class Encoder:
                 heapq.heappush(queue, (found[0], previous, found[1]))
         return [i for i in ids if i >= 0]
 
+    def merge_together(self, words: list[str]) -> list[list[int]]:
+        """Ids of many words, each given as the symbols of its bytes; every step merges one pair of each word."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).clip(max=len(self.inner) - 1)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        last = np.cumsum(lengths) - 1
+        ids, word = self.inner[codes], np.repeat(np.arange(len(words)), lengths)
+        ids[last] = self.final[codes[last]]
+        ids, word = ids[ids >= 0], word[ids >= 0]
+
+        def places(at: np.ndarray) -> np.ndarray:
+            """Where the pairs that start at ``at`` stand among all merges, or -1."""
+            right = np.minimum(at + 1, len(ids) - 1)
+            pair = ids[at] << 32 | ids[right]
+            place = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
+            return np.where((self.pairs[place] == pair) & (word[at] == word[right]) & (at < right), place, -1)
+
+        place = places(np.arange(len(ids))) if len(self.pairs) else np.full(len(ids), -1)
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            rank = np.where(place < 0, NO_MERGE, self.ranks[place]) if len(self.pairs) else np.full(len(ids), NO_MERGE)
+            least = np.minimum.reduceat(rank << 32 | np.arange(len(ids)), starts)
+            goes_on = least >> 32 < NO_MERGE
+            stays = np.repeat(goes_on, np.diff(starts, append=len(ids)))
+            done.append((word[~stays], ids[~stays]))
+            at = least[goes_on] & 0xFFFFFFFF
+            ids[at] = self.merged[place[at]]
+            stays[at + 1] = False
+            at = (np.cumsum(stays) - 1)[at]
+            ids, word, place = ids[stays], word[stays], place[stays]
+            changed = np.concatenate([at[at > 0] - 1, at])
+            place[changed] = places(changed)
+        word, ids = (np.concatenate(x) for x in zip(*done)) if done else (word, ids)
+        order = np.argsort(word, kind="stable")
+        ends = np.searchsorted(word[order], np.arange(len(words) + 1)).tolist()
+        merged = ids[order].tolist()
+        return [merged[a:b] for a, b in zip(ends, ends[1:])]
+
     def word(self, symbols: str) -> list[int]:
         """Ids of one word, given as the symbols of its bytes."""
         ids = self.known_words.get(symbols)
         if ids is None:
-            parts = [*symbols[:-1], symbols[-1] + self.suffix]
-            ids = self.merge([self.vocabulary[s] for s in parts if s in self.vocabulary])
+            known = self.vocabulary.get
+            parts = [*map(known, symbols[:-1]), known(symbols[-1] + self.suffix)]
+            ids = self.merge([i for i in parts if i is not None] if None in parts else parts)
             if len(self.known_words) >= CACHE_ENTRIES:
                 self.known_words.clear()
-            if len(symbols) <= 64:
+            if len(symbols) <= ORDINARY_WORD:
                 self.known_words[symbols] = ids
         return ids
 
@@ -137,20 +189,29 @@ class Encoder:
             self.earlier_chunks, self.recent_chunks = self.recent_chunks, {}
         recent, earlier = self.recent_chunks, self.earlier_chunks
         found = [recent.get(c) or earlier.get(c) for c in chunks]
+        words: dict[int, list[str]] = {}
         other = []
+        any_special = self.specials.search(" ".join(chunks)) is not None
         for i, ids in enumerate(found):
             if ids is None:
                 chunk = chunks[i]
-                if self.specials.search(chunk):
+                if any_special and self.specials.search(chunk):
                     found[i] = self.chunk(chunk)
-                elif chunk.isascii() and chunk.isprintable() or len(chunk.split()) != 1:
-                    found[i] = self.ids(self.split(chunk))
+                elif chunk.isascii() and chunk.isprintable():
+                    words[i] = self.latin_words.findall(chunk.lower())
+                elif len(chunk.split()) != 1:
+                    words[i] = self.split(chunk)
                 else:
                     other.append(i)
         for start in range(0, len(other), SPLIT_TOGETHER):
             part = other[start:start + SPLIT_TOGETHER]
-            for i, words in zip(part, self.split_together([chunks[i] for i in part])):
-                found[i] = self.ids(words)
+            words.update(zip(part, self.split_together([chunks[i] for i in part])))
+        if len(self.known_words) >= CACHE_ENTRIES:
+            self.known_words.clear()
+        new = [w for w in set(chain.from_iterable(words.values())).difference(self.known_words) if len(w) <= ORDINARY_WORD]
+        self.known_words.update(zip(new, self.merge_together(new)))
+        for i, parts in words.items():
+            found[i] = self.ids(parts)
         recent.update((c, ids) for c, ids in zip(chunks, found) if len(c) <= 64)
         return found
 
@@ -164,17 +225,11 @@ class Encoder:
         ends = pieces.offsets.to_numpy()
         chunks = pieces.flatten().dictionary_encode()
         found = self.chunks(chunks.dictionary.to_pylist())
-        ids = pa.array(found, pa.list_(pa.int32()))
-        decoded = pa.array(map(self.decode, found), pa.string())
-        at = chunks.indices.to_numpy()
-        lengths = ids.value_lengths().to_numpy()[at]
-
-        def upto(counts: np.ndarray) -> pa.Array:
-            return pa.array(np.concatenate([[0], np.cumsum(counts)])[ends], pa.int32())
-        some = lengths > 0
-        return pa.StructArray.from_arrays([
-            pa.ListArray.from_arrays(upto(lengths), ids.take(pa.array(at)).flatten()),
-            pc.binary_join(pa.ListArray.from_arrays(upto(some), decoded.take(pa.array(at[some]))), " ")], ["ids", "decoded"])
+        ids = pa.array(found, pa.list_(pa.int32())).take(chunks.indices)
+        upto = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])[ends]
+        offsets, ids = pa.array(upto, pa.int32()), ids.flatten()
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, ids), self.decode(offsets, ids)], ["ids", "decoded"])
 
     def forget(self) -> None:
         """Gives back what the encoder remembers, for a Python worker that goes on with other work."""
@@ -182,9 +237,9 @@ class Encoder:
             remembered.clear()
         pa.default_memory_pool().release_unused()
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary strings of the ids, joined by spaces, special tokens included."""
-        return " ".join(map(self.strings.__getitem__, ids))
+    def decode(self, offsets: pa.Array, ids: pa.Array) -> pa.Array:
+        """Each text's vocabulary strings, joined by spaces, special tokens included; ``offsets`` cut the ids into texts."""
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.strings.take(ids)), " ")
 
 
 @lru_cache(maxsize=2)

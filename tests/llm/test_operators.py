@@ -171,6 +171,15 @@ def test_encoding_equals_the_tokenizers_library(docs, odd_rows):
     assert bpe.encode_texts(docs(rows).limit(0)).collect() == []
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    made_up = np.random.default_rng(5)
+    words = ["".join(made_up.choice(list("aehinorst'é1\u2009"), n)) for n in made_up.integers(1, 60, 2000)]
+    own = bpe.encoder(bpe.vocabulary_path())
+    alone = [own.merge([i for s in [*w[:-1], w[-1] + own.suffix] if (i := own.vocabulary.get(s)) is not None]) for w in words]
+    assert own.merge_together(words) == alone
+    assert own.merge_together([]) == []
+
+
 def test_secrets_in_nested_layers_map_to_the_text(docs, odd_rows):
     """The credentials are made up for the test."""
     inner = base64.b64encode(b"secret=made-up-1").decode()
